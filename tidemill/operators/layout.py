@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemill.functions.zorder import interleave_bits
 from tidemill.operators import merge
@@ -53,6 +54,14 @@ def compact(table: VersionedTable, n_files: int | None = None) -> int:
     )
 
 
+def _as_number(df: DataFrame, column: str) -> F.Column:
+    """A column as a double that orders like the column; times become epoch microseconds."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
+    return F.col(column).cast("double")
+
+
 def _zorder_code(df: DataFrame, columns: Sequence[str], bits: int, accuracy: int = 10_000) -> tuple[DataFrame, str]:
     """Append a Morton code over quantile buckets of ``columns``.
 
@@ -63,13 +72,14 @@ def _zorder_code(df: DataFrame, columns: Sequence[str], bits: int, accuracy: int
     n_buckets = 2**bits
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds_row = df.agg(
-        *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in columns]
+        *[F.percentile_approx(_as_number(df, c), probs, accuracy).alias(c) for c in columns]
     ).first()
     bucket_cols = []
     for c in columns:
         bounds = [b for b in (bounds_row[c] or []) if b is not None]
         # Bucket index = number of bounds below the value; NULLs go to bucket 0.
-        below = [F.when(F.col(c).cast("double") > F.lit(b), 1).otherwise(0) for b in sorted(set(bounds))]
+        value = _as_number(df, c)
+        below = [F.when(value > F.lit(b), 1).otherwise(0) for b in sorted(set(bounds))]
         idx = F.lit(0)
         for term in below:
             idx = idx + term
