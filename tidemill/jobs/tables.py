@@ -450,8 +450,7 @@ def changed_customers_between_versions(spark: SparkSession, data_dir: str, batch
 
 def applied_batches(table: VersionedTable) -> set[int]:
     """Batch ids already recorded in the table's history."""
-    rows = table.history().select(F.col("parameters")["batch_id"].alias("b")).where(F.col("b").isNotNull()).collect()
-    return {int(r.b) for r in rows if r.b}
+    return {int(e.parameters["batch_id"]) for e in table.entries() if e.parameters and e.parameters.get("batch_id")}
 
 
 def apply_batches(table: VersionedTable, updates: DataFrame) -> list[int]:

@@ -44,10 +44,10 @@ def compact(table: VersionedTable, n_files: int | None = None) -> int:
     repartition evens the files out.
     """
     count = _file_count(table, n_files)
-    entry_stats = list(table.history().limit(1).first().stats_columns or [])
+    entry_stats = list(table.latest_entry().stats_columns or [])
     data = table.read().repartition(count)
     new = table.write_files(data)
-    removed = int(table.history().limit(1).first().n_files)
+    removed = int(table.latest_entry().n_files)
     return table.commit(
         "OPTIMIZE", new, table.schema(), entry_stats, files_removed=removed,
         properties=table.properties(), parameters={"n_files": str(count)},
@@ -111,7 +111,7 @@ def cluster(
         coded, z = _zorder_code(df, columns, bits)
         data = coded.repartitionByRange(count, z).sortWithinPartitions(z).drop(z)
     new = table.write_files(data)
-    previous = table.history().limit(1).first()
+    previous = table.latest_entry()
     stats = list(dict.fromkeys(list(previous.stats_columns or []) + columns))
     return table.commit(
         "OPTIMIZE", new, table.schema(), stats, files_removed=int(previous.n_files),
@@ -192,7 +192,7 @@ def low_shuffle_upsert(
     task's row order; unmatched batch rows are written alongside them.
     """
     key = keys.key
-    previous = table.history().limit(1).first()
+    previous = table.latest_entry()
     touched = touched_files(table, keys)
     touched_rows = table.read_files(touched)
     rewritten = merge.apply_updates(touched_rows, source, key, limit_bytes)
@@ -215,7 +215,7 @@ def upsert_table(
     parameters: dict[str, str] | None = None,
 ) -> int:
     """Upsert a batch with one row per key as one new version that rewrites the whole table."""
-    previous = table.history().limit(1).first()
+    previous = table.latest_entry()
     result = merge.upsert(table.read(), source, key, limit_bytes)
     new = table.write_files(result)
     return table.commit(

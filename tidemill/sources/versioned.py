@@ -50,6 +50,8 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+_HISTORY_WITH_VERSION = T.StructType([T.StructField("version", T.LongType())] + HISTORY_SCHEMA.fields)
+
 FILE_COLUMN = "file_path"
 
 
@@ -83,34 +85,54 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._entries: list[Row] | None = None
 
     # -- metadata -----------------------------------------------------------------
+    #
+    # The history is read once and then kept in step with this object's own
+    # commits; ``refresh`` rereads it when another writer may have committed.
+
+    def refresh(self) -> None:
+        """Forget the cached history; the next metadata call rereads it."""
+        self._entries = None
+
+    def _history_entries(self) -> list[Row]:
+        if self._entries is None:
+            try:
+                df = self.spark.read.schema(_HISTORY_WITH_VERSION).parquet(f"{self.path}/_history")
+                rows = df.collect()
+            except AnalysisException:
+                rows = []
+            self._entries = sorted(rows, key=lambda r: r.version, reverse=True)
+        return self._entries
+
+    def entries(self) -> list[Row]:
+        """History rows of all versions, newest first, as driver-side values (one per version)."""
+        return list(self._history_entries())
 
     def history(self) -> DataFrame:
         """One row per committed version, newest first."""
-        try:
-            df = self.spark.read.parquet(f"{self.path}/_history")
-        except AnalysisException:
-            schema = T.StructType([T.StructField("version", T.LongType())] + HISTORY_SCHEMA.fields)
-            return self.spark.createDataFrame([], schema)
-        cols = ["version"] + [f.name for f in HISTORY_SCHEMA.fields]
-        return df.select(F.col("version").cast("long"), *cols[1:]).orderBy(F.desc("version"))
+        rows = [r.asDict() for r in self._history_entries()]
+        return self.spark.createDataFrame(rows, _HISTORY_WITH_VERSION).orderBy(F.desc("version"))
 
     def latest_version(self) -> int | None:
-        row = self.history().agg(F.max("version").alias("v")).first()
-        return None if row is None or row.v is None else int(row.v)
+        entries = self._history_entries()
+        return int(entries[0].version) if entries else None
+
+    def latest_entry(self) -> Row:
+        """History row of the latest version."""
+        return self._entry(None)
 
     def _entry(self, version: int | None) -> Row:
-        hist = self.history()
+        entries = self._history_entries()
         if version is None:
-            rows = hist.limit(1).collect()
-            if not rows:
+            if not entries:
                 raise VersionNotFoundError(f"table at {self.path} has no versions")
-            return rows[0]
-        rows = hist.where(F.col("version") == int(version)).collect()
-        if not rows:
-            raise VersionNotFoundError(f"table at {self.path} has no version {version}")
-        return rows[0]
+            return entries[0]
+        for row in entries:
+            if row.version == int(version):
+                return row
+        raise VersionNotFoundError(f"table at {self.path} has no version {version}")
 
     def schema(self, version: int | None = None) -> T.StructType:
         return T.StructType.fromJson(json.loads(self._entry(version).schema_json))
@@ -120,7 +142,7 @@ class VersionedTable:
 
     def files(self, version: int | None = None) -> DataFrame:
         """File statistics of a version: the version's file list."""
-        return self.spark.read.parquet(self._entry(version).files_path)
+        return self.spark.read.parquet(self._entry(version).files_path).drop("is_new")
 
     def describe(self, version: int | None = None) -> DataFrame:
         """Columns of a version in declared order: position, name and simple type string."""
@@ -183,29 +205,33 @@ class VersionedTable:
         stats_columns = list(stats_columns)
         parts = []
         if new_data is not None:
-            parts.append(file_statistics(new_data, stats_columns))
+            parts.append(file_statistics(new_data, stats_columns).withColumn("is_new", F.lit(True)))
         if kept_files is not None:
-            parts.append(kept_files)
+            parts.append(kept_files.withColumn("is_new", F.lit(False)))
         files_path = f"{self.path}/_files/version={version}/{uuid.uuid4().hex[:12]}"
         if parts:
             listing = parts[0]
             for p in parts[1:]:
                 listing = listing.unionByName(p)
         else:
-            listing = self.spark.createDataFrame([], _stats_schema(stats_columns))
+            listing = self.spark.createDataFrame([], _stats_schema(stats_columns)).withColumn("is_new", F.lit(True))
         listing.coalesce(1).write.parquet(files_path)
         summary = (
             self.spark.read.parquet(files_path)
-            .agg(F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
+            .agg(
+                F.count(F.lit(1)).alias("n_files"),
+                F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+                F.coalesce(F.sum(F.col("is_new").cast("long")), F.lit(0)).alias("n_added"),
+            )
             .first()
         )
-        n_added = summary.n_files - (kept_files.count() if kept_files is not None else 0)
         entry = (
+            version,
             operation,
             dt.datetime.now(),
             int(summary.n_rows),
             int(summary.n_files),
-            int(n_added),
+            int(summary.n_added),
             int(files_removed),
             files_path,
             schema.json(),
@@ -213,9 +239,10 @@ class VersionedTable:
             dict(properties or {}),
             {k: str(v) for k, v in (parameters or {}).items()},
         )
-        self.spark.createDataFrame([entry], HISTORY_SCHEMA).coalesce(1).write.parquet(
-            f"{self.path}/_history/version={version}"
-        )
+        record = self.spark.createDataFrame([entry], _HISTORY_WITH_VERSION).drop("version")
+        record.coalesce(1).write.parquet(f"{self.path}/_history/version={version}")
+        if self._entries is not None:
+            self._entries.insert(0, Row(**dict(zip(_HISTORY_WITH_VERSION.names, entry))))
         return version
 
     def write(
@@ -240,7 +267,7 @@ class VersionedTable:
         entry = self._entry(None)
         props = dict(entry.properties or {})
         props[key] = str(value)
-        kept = self.spark.read.parquet(entry.files_path)
+        kept = self.files()
         return self.commit(
             "SET TBLPROPERTIES",
             None,
