@@ -456,7 +456,7 @@ def applied_batches(table: VersionedTable) -> set[int]:
 def apply_batches(table: VersionedTable, updates: DataFrame) -> list[int]:
     """Apply every batch of ``updates`` not yet applied, in batch_id order, one version each.
 
-    The applied batch_id is recorded with its version, so a restarted run
+    Each batch rewrites only the files holding its customers.  The applied batch_id is recorded with its version, so a restarted run
     resumes at the first unapplied batch and never applies one twice.
     """
     done = applied_batches(table)
@@ -467,7 +467,7 @@ def apply_batches(table: VersionedTable, updates: DataFrame) -> list[int]:
             continue
         batch = cleaning.dedupe_by_key(updates.where(F.col("batch_id") == b), KEY).select(*SALES_COLUMNS)
         batch = batch.checkpoint(eager=True)
-        layout.upsert_table(table, batch, KEY, parameters={"batch_id": str(b)})
+        layout.low_shuffle_upsert(table, batch, key_set(batch, KEY), parameters={"batch_id": str(b)})
         applied.append(b)
     return applied
 

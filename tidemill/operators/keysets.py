@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.keys import parse_bigint_key
 
-DEFAULT_KEY_CAP = 10_000
+# Larger literal lists slow query planning more than a semi join costs.
+DEFAULT_KEY_CAP = 1_000
 
 
 @dataclass(frozen=True)

@@ -123,13 +123,16 @@ def files_for_keys(table: VersionedTable, keys: KeySet, version: int | None = No
     """Statistics rows of the files whose key range can hold one of the keys.
 
     Files are chosen per key, not by the keys' overall range, so one far-off
-    key does not select every file.  Above the key cap every file with a
-    non-null key is kept: skipping is lost, never a match.
+    key does not select every file.  Above the key cap, files are chosen by
+    the key set's overall range: coarser skipping, never a lost match.
     """
     stats = table.files(version)
     lo, hi = F.col(f"min_{keys.key}"), F.col(f"max_{keys.key}")
     if keys.values is None:
-        return stats.where(lo.isNotNull())
+        bounds = keys.frame.agg(F.min(keys.key).alias("lo"), F.max(keys.key).alias("hi")).first()
+        if bounds.lo is None:
+            return stats.where(F.lit(False))
+        return stats.where((lo <= F.lit(bounds.hi)) & (hi >= F.lit(bounds.lo)))
     if not keys.values:
         return stats.where(F.lit(False))
     wanted = F.array(*[F.lit(v) for v in sorted(keys.values)])
@@ -195,8 +198,9 @@ def low_shuffle_upsert(
     previous = table.latest_entry()
     touched = touched_files(table, keys)
     touched_rows = table.read_files(touched)
-    rewritten = merge.apply_updates(touched_rows, source, key, limit_bytes)
-    inserted = merge.insert_unmatched(touched_rows, source, key, limit_bytes)
+    decision = merge.Broadcast(source, limit_bytes)
+    rewritten = merge.apply_updates(touched_rows, source, key, decision)
+    inserted = merge.insert_unmatched(touched_rows, source, key, decision)
     new = table.write_files(rewritten.unionByName(inserted))
     kept = table.files().where(~F.col(FILE_COLUMN).isin(touched))
     version = table.commit(

@@ -37,10 +37,18 @@ def _aligned(source: DataFrame, columns: Sequence[str]) -> DataFrame:
     return source.select(*columns)
 
 
-def _maybe_broadcast(df: DataFrame, limit_bytes: int | None) -> DataFrame:
-    if limit_bytes is not None and limit_bytes > 0 and fits_broadcast(df, limit_bytes):
-        return F.broadcast(df)
-    return df
+class Broadcast:
+    """The decision to broadcast a merge's batch, taken once from its checked size."""
+
+    def __init__(self, source: DataFrame, limit_bytes: int | None) -> None:
+        self.enabled = bool(limit_bytes) and limit_bytes > 0 and fits_broadcast(source, limit_bytes)
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.enabled else df
+
+
+def _decide(source: DataFrame, limit_bytes: int | None | Broadcast) -> Broadcast:
+    return limit_bytes if isinstance(limit_bytes, Broadcast) else Broadcast(source, limit_bytes)
 
 
 def merge_conflicts(target: DataFrame, raw_source: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -74,34 +82,34 @@ def check_no_conflicts(target: DataFrame, raw_source: DataFrame, key: str = "cus
         raise MergeConflictError(f"several batch rows match the same target rows for {key} in ({keys}, ...)")
 
 
-def matched_keys(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def matched_keys(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Distinct batch keys present in the target: a semi join on the batch keys, then a distinct."""
     keys = source.select(key).where(F.col(key).isNotNull()).distinct()
-    return target.select(key).join(_maybe_broadcast(keys, limit_bytes), key, "left_semi").distinct()
+    return target.select(key).join(_decide(source, limit_bytes)(keys), key, "left_semi").distinct()
 
 
-def update_matched(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def update_matched(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """The update half: for every target row whose key matches, the batch row's values.
 
     Only the target's key column is read; each match yields the whole batch
     row, NULLs included.
     """
     src = _aligned(source, target.columns)
-    return target.select(key).join(_maybe_broadcast(src, limit_bytes), key, "inner").select(*target.columns)
+    return target.select(key).join(_decide(source, limit_bytes)(src), key, "inner").select(*target.columns)
 
 
-def insert_unmatched(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def insert_unmatched(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """The insert half: batch rows whose key is NULL or matches no target row."""
     src = _aligned(source, target.columns)
     return src.join(matched_keys(target, src, key, limit_bytes), key, "left_anti").select(*target.columns)
 
 
-def apply_updates(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def apply_updates(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Every target row, with matched rows replaced by their batch row; row order per task is kept."""
     src = _aligned(source, target.columns)
     others = [c for c in target.columns if c != key]
     right = src.select(key, *[F.col(c).alias(f"__src_{c}") for c in others], F.lit(True).alias(_MATCHED))
-    joined = target.join(_maybe_broadcast(right, limit_bytes), key, "left")
+    joined = target.join(_decide(source, limit_bytes)(right), key, "left")
     return joined.select(
         *[
             F.col(key) if c == key else F.when(F.col(_MATCHED), F.col(f"__src_{c}")).otherwise(F.col(c)).alias(c)
@@ -110,16 +118,17 @@ def apply_updates(target: DataFrame, source: DataFrame, key: str = "customer_id"
     )
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """The target after merging a batch with one row per key: updated rows plus inserted rows.
 
     The batch should be materialized (checkpointed or written) by the caller,
     so that its update and insert halves see the same rows.
     """
-    return apply_updates(target, source, key, limit_bytes).unionByName(insert_unmatched(target, source, key, limit_bytes))
+    decision = _decide(source, limit_bytes)
+    return apply_updates(target, source, key, decision).unionByName(insert_unmatched(target, source, key, decision))
 
 
-def pruned_upsert(target: DataFrame, source: DataFrame, keys: KeySet, limit_bytes: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def pruned_upsert(target: DataFrame, source: DataFrame, keys: KeySet, limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """``upsert`` that reads the target for matching only where its key is among the batch keys.
 
     The key restriction is a typed ``IN`` list pushed into the scan (or a
@@ -129,6 +138,7 @@ def pruned_upsert(target: DataFrame, source: DataFrame, keys: KeySet, limit_byte
     key = keys.key
     candidates = keys.keep(target)
     untouched = keys.drop(target)
-    updated = apply_updates(candidates, source, key, limit_bytes)
-    inserted = insert_unmatched(candidates, source, key, limit_bytes)
+    decision = _decide(source, limit_bytes)
+    updated = apply_updates(candidates, source, key, decision)
+    inserted = insert_unmatched(candidates, source, key, decision)
     return untouched.unionByName(updated).unionByName(inserted)
