@@ -30,26 +30,39 @@ def set_target_file_size(table: VersionedTable, size_bytes: int) -> int:
     return table.set_property(TARGET_FILE_SIZE_PROPERTY, str(int(size_bytes)))
 
 
-def _file_count(table: VersionedTable, n_files: int | None) -> int:
-    if n_files:
-        return int(n_files)
-    total = table.files().agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0]
-    return max(1, math.ceil(int(total) / target_file_size(table)))
+def _sizing(table: VersionedTable, n_files: int | None) -> tuple[int, int | None]:
+    """File count and rows per file for a rewrite aiming at the target file size.
+
+    Both come from the file statistics of the latest version (one small
+    aggregate): bytes over target gives the count, target over bytes per row
+    gives the per-file row cap.  An explicit ``n_files`` sets the count only.
+    """
+    row = table.files().agg(
+        F.coalesce(F.sum("file_size"), F.lit(0)).alias("bytes"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows")
+    ).first()
+    total_bytes, total_rows = int(row.bytes), int(row.rows)
+    target = target_file_size(table)
+    count = int(n_files) if n_files else max(1, math.ceil(total_bytes / target))
+    if n_files or total_rows == 0 or total_bytes == 0:
+        return count, None
+    return count, max(1, math.ceil(target / (total_bytes / total_rows)))
 
 
 def compact(table: VersionedTable, n_files: int | None = None) -> int:
     """Rewrite the latest version into fewer files near the target size; same rows.
 
-    The file count is the table's bytes over the target size; a round-robin
-    repartition evens the files out.
+    Small files are already packed into large scan tasks by the reader, so the
+    tasks are merged with ``coalesce`` (no shuffle) and the writer starts a new
+    file whenever one reaches the target's row count.
     """
-    count = _file_count(table, n_files)
-    entry_stats = list(table.latest_entry().stats_columns or [])
-    data = table.read().repartition(count)
-    new = table.write_files(data)
-    removed = int(table.latest_entry().n_files)
+    count, rows_per_file = _sizing(table, n_files)
+    previous = table.latest_entry()
+    data = table.read()
+    # Merging scan tasks needs no shuffle; only a count above them needs one.
+    data = data.coalesce(count) if data.rdd.getNumPartitions() >= count else data.repartition(count)
+    new = table.write_files(data, max_records_per_file=rows_per_file)
     return table.commit(
-        "OPTIMIZE", new, table.schema(), entry_stats, files_removed=removed,
+        "OPTIMIZE", new, table.schema(), list(previous.stats_columns or []), files_removed=int(previous.n_files),
         properties=table.properties(), parameters={"n_files": str(count)},
     )
 
@@ -102,7 +115,7 @@ def cluster(
     of the new version record the range of every clustered column.
     """
     columns = list(columns)
-    count = _file_count(table, n_files)
+    count, rows_per_file = _sizing(table, n_files)
     df = table.read()
     if len(columns) == 1:
         order = [columns[0]] + ([tiebreak] if tiebreak and tiebreak in df.columns and tiebreak != columns[0] else [])
@@ -110,7 +123,7 @@ def cluster(
     else:
         coded, z = _zorder_code(df, columns, bits)
         data = coded.repartitionByRange(count, z).sortWithinPartitions(z).drop(z)
-    new = table.write_files(data)
+    new = table.write_files(data, max_records_per_file=rows_per_file)
     previous = table.latest_entry()
     stats = list(dict.fromkeys(list(previous.stats_columns or []) + columns))
     return table.commit(
