@@ -135,3 +135,13 @@ def test_upsert_matches_duckdb_merge(spark, target, source):
     nulls = [r for r in source if r[0] is None][:1]
     source = non_null + nulls
     assert multiset(_upsert(spark, target, source)) == multiset(_duck_merge(target, source))
+
+
+def test_join_on_aliased_condition(spark):
+    from tidemill.operators.joins import join_on_condition
+
+    target = spark.createDataFrame(TARGET, SCHEMA)
+    source = spark.createDataFrame(SOURCE, SCHEMA)
+    cond = "target.customer_id IN (1, 4) AND target.customer_id = source.customer_id"
+    got = join_on_condition(target, source, cond).select("target.transaction_id", "source.transaction_id")
+    assert sorted(tuple(r) for r in got.collect()) == [(10, 91), (11, 91)]

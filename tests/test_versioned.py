@@ -38,6 +38,8 @@ def test_properties_describe_and_empty_writes(spark):
     assert table.properties() == {"targetFileSize": "1234"}
     assert [tuple(r) for r in table.describe().collect()] == [(1, "customer_id", "bigint"), (2, "amount", "double")]
     assert [r.operation for r in table.history().collect()] == ["SET TBLPROPERTIES", "WRITE"]
+    extended = {r.col_name: r.data_type for r in table.describe_extended().collect()}
+    assert extended["customer_id"] == "bigint" and extended["Table Properties"] == "targetFileSize=1234"
 
 
 def test_failed_write_leaves_previous_version_current(spark):

@@ -38,6 +38,22 @@ def left_join_using(fact: DataFrame, dim: DataFrame, key: str = "customer_id", a
     return joined.select(key, *[c for c in fact.columns if c != key], *attrs)
 
 
+def join_on_condition(
+    left: DataFrame,
+    right: DataFrame,
+    condition: str,
+    how: str = "inner",
+    left_alias: str = "target",
+    right_alias: str = "source",
+) -> DataFrame:
+    """Join two relations on a SQL condition over their aliases, e.g. ``"target.k = source.k AND target.k IN (1, 2)"``.
+
+    Equalities in the condition become the join keys Spark hashes or sorts on;
+    the rest is evaluated per matched pair.  Columns stay qualified by alias.
+    """
+    return left.alias(left_alias).join(right.alias(right_alias), F.expr(condition), how)
+
+
 def fits_broadcast(df: DataFrame, limit_bytes: int) -> bool:
     """Whether ``df``'s estimated size (rows times row width) is within ``limit_bytes``."""
     return estimate_bytes(df) <= limit_bytes

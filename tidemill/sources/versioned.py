@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,6 +149,14 @@ class VersionedTable:
         rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(self.schema(version).fields)]
         return self.spark.createDataFrame(rows, "position int, col_name string, data_type string")
 
+    def describe_extended(self, version: int | None = None) -> DataFrame:
+        """Columns as (col_name, data_type, comment), then the table's location, version and properties."""
+        entry = self._entry(version)
+        rows = [(f.name, f.dataType.simpleString(), None) for f in self.schema(version).fields]
+        rows += [("", "", None), ("Location", self.path, None), ("Version", str(entry.version), None)]
+        rows += [("Table Properties", f"{k}={v}", None) for k, v in sorted((entry.properties or {}).items())]
+        return self.spark.createDataFrame(rows, "col_name string, data_type string, comment string")
+
     # -- reads --------------------------------------------------------------------
 
     def read(self, version: int | None = None, with_file_path: bool = False) -> DataFrame:
@@ -215,16 +223,15 @@ class VersionedTable:
                 listing = listing.unionByName(p)
         else:
             listing = self.spark.createDataFrame([], _stats_schema(stats_columns)).withColumn("is_new", F.lit(True))
-        listing.coalesce(1).write.parquet(files_path)
-        summary = (
-            self.spark.read.parquet(files_path)
-            .agg(
-                F.count(F.lit(1)).alias("n_files"),
-                F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
-                F.coalesce(F.sum(F.col("is_new").cast("long")), F.lit(0)).alias("n_added"),
-            )
-            .first()
-        )
+        # The listing's totals are observed while it is written: one job, not two.
+        totals = Observation(f"commit_{version}_{uuid.uuid4().hex[:8]}")
+        listing.coalesce(1).observe(
+            totals,
+            F.count(F.lit(1)).alias("n_files"),
+            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+            F.coalesce(F.sum(F.col("is_new").cast("long")), F.lit(0)).alias("n_added"),
+        ).write.parquet(files_path)
+        summary = Row(**totals.get)
         entry = (
             version,
             operation,
