@@ -51,3 +51,21 @@ def test_failed_write_leaves_previous_version_current(spark):
     table.refresh()
     assert table.latest_version() == 0
     assert [tuple(r) for r in table.read().collect()] == [(1, 1.0)]
+
+
+def test_batch_replay_resumes_after_a_stop(spark):
+    from tests.conftest import data_dir
+    from tidemill.jobs import tables as table_jobs
+    from tidemill.sources import tables
+
+    folder = data_dir("sf0.01")
+    updates = tables.sales_updates(spark, folder)
+    ids = sorted(r.batch_id for r in updates.select("batch_id").distinct().collect())
+    table = table_jobs.stored_sales(spark, folder)
+    # A run that stopped after the first batch, then a full rerun.
+    assert table_jobs.apply_batches(table, updates.where(updates.batch_id == ids[0])) == ids[:1]
+    assert table_jobs.apply_batches(table, updates) == ids[1:]
+    assert table_jobs.apply_batches(table, updates) == []
+    fresh = table_jobs.stored_sales(spark, folder)
+    table_jobs.apply_batches(fresh, updates)
+    assert multiset(tuple(r) for r in table.read().collect()) == multiset(tuple(r) for r in fresh.read().collect())

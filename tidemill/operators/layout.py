@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tidemill.functions.zorder import interleave_bits
 from tidemill.operators import merge
-from tidemill.operators.keysets import KeySet
+from tidemill.operators.keysets import KeySet, key_set
 from tidemill.sources.versioned import FILE_COLUMN, VersionedTable
 
 MIB = 1024 * 1024
@@ -239,3 +239,22 @@ def upsert_table(
         operation, new, table.schema(), list(previous.stats_columns or []), files_removed=int(previous.n_files),
         properties=table.properties(), parameters=parameters,
     )
+
+
+def merge_raw_batch(
+    table: VersionedTable,
+    raw_batch: DataFrame,
+    key: str = "customer_id",
+    limit_bytes: int | None = merge.DEFAULT_BROADCAST_LIMIT,
+) -> UpsertResult:
+    """Merge a raw batch as delivered: exact repeats collapse, conflicting rows fail the merge.
+
+    The conflict check runs before anything is written, so a batch with two
+    different rows for one matched key raises ``MergeConflictError`` and the
+    table keeps its current version.
+    """
+    columns = table.schema().names
+    batch = raw_batch.select(*columns).dropDuplicates()
+    merge.check_no_conflicts(table.read().select(key), batch.select(*columns), key)
+    batch = batch.checkpoint(eager=True)
+    return low_shuffle_upsert(table, batch, key_set(batch, key), limit_bytes)
