@@ -47,3 +47,21 @@ def rows_per_key_max(df: DataFrame, key: str) -> int:
     """Rows of the most frequent key value: the floor on a task's rows without a skew split."""
     row = df.groupBy(key).count().agg(F.max("count")).first()
     return int(row[0] or 0)
+
+
+def partition_row_counts(df: DataFrame) -> dict[str, int]:
+    """Task count and largest task's rows of ``df``'s final stage, measured JVM-side.
+
+    Rows are grouped by the id of the partition that produced them, with a
+    checksum over every column so the measured stage moves full rows.  The
+    extra aggregate can keep adaptive execution from splitting skewed join
+    partitions, so use ``task_distribution`` when measuring a skew split.
+    """
+    checksum = F.sum(F.xxhash64(*df.columns) % 1024).alias("checksum")
+    per_task = df.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n_rows"), checksum)
+    row = per_task.agg(
+        F.count(F.lit(1)).alias("n_tasks"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.max("n_rows"), F.lit(0)).alias("max_rows"),
+    ).first()
+    return {"n_tasks": int(row.n_tasks), "n_rows": int(row.n_rows), "max_rows": int(row.max_rows)}

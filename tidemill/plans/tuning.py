@@ -45,12 +45,17 @@ def skew_split(advisory_bytes: int, skew_threshold_bytes: int, partitions: int,
 
 
 def broadcast_under(limit_bytes: int = 100 * MIB) -> dict[str, object]:
-    """Broadcast a join side whose estimated size is under ``limit_bytes``, at planning or run time."""
+    """Broadcast a join side whose estimated size is under ``limit_bytes``, at planning or run time.
+
+    Should the side outgrow the limit, the join falls back to a shuffled join
+    with skewed partitions split, so a hot key never lands whole on one task.
+    """
     conf = untuned()
     conf.update(
         {
             "spark.sql.autoBroadcastJoinThreshold": int(limit_bytes),
             _ADAPTIVE + "autoBroadcastJoinThreshold": int(limit_bytes),
+            _ADAPTIVE + "skewJoin.enabled": True,
         }
     )
     return conf
@@ -60,11 +65,12 @@ def auto_partitions(advisory_bytes: int = 128 * MIB, initial_partitions: int = 4
     """Start with many shuffle partitions and let adaptive execution merge them to ``advisory_bytes``.
 
     ``parallelismFirst`` is off so the advisory size, not the core count,
-    decides the final partition count.
+    decides the final partition count; skewed partitions are split.
     """
     conf = untuned()
     conf.update(
         {
+            _ADAPTIVE + "skewJoin.enabled": True,
             _ADAPTIVE + "coalescePartitions.enabled": True,
             _ADAPTIVE + "coalescePartitions.parallelismFirst": False,
             _ADAPTIVE + "coalescePartitions.initialPartitionNum": int(initial_partitions),
