@@ -269,6 +269,23 @@ class VersionedTable:
         new_data = self.write_files(df, max_records_per_file)
         return self.commit(operation, new_data, df.schema, stats, None, removed, props, parameters)
 
+    def append(
+        self,
+        df: DataFrame,
+        operation: str = "APPEND",
+        stats_columns: Sequence[str] = ("customer_id",),
+        parameters: Mapping[str, str] | None = None,
+    ) -> int:
+        """Add rows as a new version that keeps every file of the previous one."""
+        if self.latest_version() is None:
+            return self.write(df, operation, stats_columns, parameters=parameters)
+        entry = self._entry(None)
+        new_data = self.write_files(df)
+        return self.commit(
+            operation, new_data, self.schema(), list(entry.stats_columns or []), kept_files=self.files(),
+            properties=dict(entry.properties or {}), parameters=parameters,
+        )
+
     def set_property(self, key: str, value: str) -> int:
         """Add a version that records a table property and changes no data."""
         entry = self._entry(None)
