@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir, multiset
 from tidemill.jobs import enrichment
 from tidemill.plans import inspect
@@ -61,3 +63,36 @@ def test_large_join_runs_report_tasks(spark):
     assert {r.n_rows for r in runs.values()} == {tables.sales_txn(spark, data_dir("sf0.01")).count()}
     assert runs["untuned"].n_tasks <= 200 and runs["sized"].n_tasks <= runs["untuned"].n_tasks
     assert runs["auto"].n_tasks < runs["untuned"].n_tasks
+
+
+def _hot_rows_per_task(df, hot):
+    def count(batches):
+        import pandas as pd
+
+        n = 0
+        for pdf in batches:
+            n += int((pdf["customer_id"] == hot).sum())
+        yield pd.DataFrame({"n": [n]})
+
+    return [r.n for r in df.mapInPandas(count, "n long").collect()]
+
+
+def test_salted_join_spreads_hot_customers(spark):
+    folder = data_dir("sf0.01")
+    sales = tables.sales_txn(spark, folder)
+    top = sales.groupBy("customer_id").count().orderBy(F.desc("count")).first()
+    salted = _hot_rows_per_task(enrichment.salted_sales_enrichment(spark, folder), top.customer_id)
+    plain = _hot_rows_per_task(enrichment.untuned_join(spark, folder), top.customer_id)
+    assert sum(salted) == sum(plain) == top["count"]
+    assert max(plain) == top["count"] and max(salted) <= top["count"] / 4
+
+
+def test_oversized_dimension_falls_back_to_salted_join(spark):
+    from tidemill.operators import joins
+
+    folder = data_dir("sf0.01")
+    fact, dim = tables.sales_txn(spark, folder), tables.cust_dim(spark, folder)
+    plain = _rows(joins.left_join_using(fact, dim))
+    salted = joins.broadcast_left_join_using(fact, dim, limit_bytes=1)
+    assert "__salt" in inspect.plan_text(salted, "simple")
+    assert _rows(salted) == plain

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.sizing import estimate_bytes
+from tidemill.operators.sketches import heavy_hitters
 
 MIB = 1024 * 1024
 # Largest side this library ever broadcasts on request, whatever the session's threshold.
@@ -59,21 +60,60 @@ def fits_broadcast(df: DataFrame, limit_bytes: int) -> bool:
     return estimate_bytes(df) <= limit_bytes
 
 
+def salted_left_join_using(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    hot_keys: Sequence[object],
+    salts: int = 32,
+    attributes: Sequence[str] | None = None,
+) -> DataFrame:
+    """``left_join_using`` with each hot key's fact rows spread over ``salts`` shuffle partitions.
+
+    Fact rows of a hot key get a salt from their position in the scan (stable
+    when a task is retried, and different for exact copies); other rows get
+    salt 0.  The dimension rows of hot keys are replicated once per salt with
+    ``explode(sequence(...))``; the join is on (key, salt).  It needs no
+    adaptive execution, so it also serves streams and very large dimensions.
+    """
+    attrs = list(attributes) if attributes is not None else [c for c in dim.columns if c != key]
+    hot = list(hot_keys)
+    salt = "__salt"
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    fact_salted = fact.withColumn(
+        salt, F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    )
+    right = dim.select(key, *attrs)
+    right_hot = right.where(is_hot).withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    right_cold = right.where(~is_hot).withColumn(salt, F.lit(0))
+    joined = fact_salted.join(right_hot.unionByName(right_cold), [key, salt], "left")
+    return joined.select(key, *[c for c in fact.columns if c != key], *attrs)
+
+
+def hot_keys_of(fact: DataFrame, key: str, min_share: float = 0.01) -> list:
+    """Keys holding at least ``min_share`` of the rows: at most 1 / min_share values, from a sketch."""
+    return [r[key] for r in heavy_hitters(fact, key, min_share).select(key).collect()]
+
+
 def broadcast_left_join_using(
     fact: DataFrame,
     dim: DataFrame,
     key: str = "customer_id",
     attributes: Sequence[str] | None = None,
     limit_bytes: int = BROADCAST_HARD_LIMIT,
+    hot_keys: Sequence[object] | None = None,
 ) -> DataFrame:
     """``left_join_using`` with the dimension sent whole to every task, whatever the session threshold.
 
-    The dimension's size is checked first; above ``limit_bytes`` the join stays
-    a shuffled join (with adaptive skew handling) instead of exhausting memory.
+    The dimension's size is checked first; above ``limit_bytes`` the join is a
+    shuffled join salted on ``hot_keys`` (found with a sketch for a batch
+    fact, none for a stream unless given) instead of exhausting memory.
     """
     attrs = list(attributes) if attributes is not None else [c for c in dim.columns if c != key]
     right = dim.select(key, *attrs)
     if fits_broadcast(right, limit_bytes):
-        right = F.broadcast(right)
-    joined = fact.join(right, key, "left")
-    return joined.select(key, *[c for c in fact.columns if c != key], *attrs)
+        joined = fact.join(F.broadcast(right), key, "left")
+        return joined.select(key, *[c for c in fact.columns if c != key], *attrs)
+    if hot_keys is None:
+        hot_keys = [] if fact.isStreaming else hot_keys_of(fact, key)
+    return salted_left_join_using(fact, dim, key, hot_keys, attributes=attrs)
