@@ -29,6 +29,31 @@ KEY = "customer_id"
 CLUSTER_FILES = 16
 
 
+# The batch as merged: the smallest batch, one row per customer (the greatest transaction_id).
+_SOURCE_SQL = """
+source AS (
+  SELECT transaction_id, customer_id, order_id, amount, sold_at, loaded_at FROM sales_updates
+  WHERE batch_id = (SELECT min(batch_id) FROM sales_updates)
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY transaction_id DESC) = 1
+)"""
+
+UPSERT_SQL = (
+    "WITH"
+    + _SOURCE_SQL
+    + """
+SELECT CASE WHEN s.customer_id IS NULL THEN t.transaction_id ELSE s.transaction_id END AS transaction_id,
+       t.customer_id,
+       CASE WHEN s.customer_id IS NULL THEN t.order_id ELSE s.order_id END AS order_id,
+       CASE WHEN s.customer_id IS NULL THEN t.amount ELSE s.amount END AS amount,
+       CASE WHEN s.customer_id IS NULL THEN t.sold_at ELSE s.sold_at END AS sold_at,
+       CASE WHEN s.customer_id IS NULL THEN t.loaded_at ELSE s.loaded_at END AS loaded_at
+FROM sales_txn t LEFT JOIN source s ON t.customer_id = s.customer_id
+UNION ALL
+SELECT * FROM source s
+WHERE NOT EXISTS (SELECT 1 FROM sales_txn t WHERE t.customer_id = s.customer_id)
+"""
+)
+
 class DataQualityError(ValueError):
     """Input rows break a rule the table must hold; nothing was written."""
 
@@ -168,6 +193,14 @@ def copy_table_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy.read()
 
 
+DESCRIBE_TABLE_SQL = """
+SELECT CAST(position AS INTEGER) AS position, col_name, data_type FROM (VALUES
+  (1, 'transaction_id', 'bigint'), (2, 'customer_id', 'bigint'), (3, 'order_id', 'bigint'),
+  (4, 'amount', 'float'), (5, 'sold_at', 'timestamp_ntz'), (6, 'loaded_at', 'timestamp_ntz')
+) v(position, col_name, data_type)
+"""
+
+
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and simple type strings of the stored sales table, in declared order."""
     return stored_sales(spark, data_dir).describe()
@@ -184,6 +217,20 @@ def set_target_file_size(spark: SparkSession, data_dir: str, size_bytes: int = 6
     return spark.createDataFrame(props, "property string, value string")
 
 
+TABLE_HISTORY_SQL = (
+    "WITH"
+    + _SOURCE_SQL
+    + """,
+inserted AS (
+  SELECT count(*) AS n FROM source s WHERE NOT EXISTS (SELECT 1 FROM sales_txn t WHERE t.customer_id = s.customer_id)
+)
+SELECT CAST(v.version AS BIGINT) AS version, v.operation,
+       CAST((SELECT count(*) FROM sales_txn) + CASE WHEN v.version = 0 THEN 0 ELSE (SELECT n FROM inserted) END AS BIGINT) AS n_rows
+FROM (VALUES (0, 'WRITE'), (1, 'MERGE'), (2, 'SET TBLPROPERTIES'), (3, 'OPTIMIZE')) v(version, operation)
+"""
+)
+
+
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of a sales table after write, merge, property change and clustering, newest first."""
     table = upserted_sales(spark, data_dir)
@@ -268,30 +315,6 @@ def files_touched_by_batch(spark: SparkSession, data_dir: str, batch_id: int | N
 
 # -- merges -------------------------------------------------------------------------------
 
-_SOURCE_SQL = """
-source AS (
-  SELECT transaction_id, customer_id, order_id, amount, sold_at, loaded_at FROM sales_updates
-  WHERE batch_id = (SELECT min(batch_id) FROM sales_updates)
-  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY transaction_id DESC) = 1
-)"""
-
-UPSERT_SQL = (
-    "WITH"
-    + _SOURCE_SQL
-    + """
-SELECT CASE WHEN s.customer_id IS NULL THEN t.transaction_id ELSE s.transaction_id END AS transaction_id,
-       t.customer_id,
-       CASE WHEN s.customer_id IS NULL THEN t.order_id ELSE s.order_id END AS order_id,
-       CASE WHEN s.customer_id IS NULL THEN t.amount ELSE s.amount END AS amount,
-       CASE WHEN s.customer_id IS NULL THEN t.sold_at ELSE s.sold_at END AS sold_at,
-       CASE WHEN s.customer_id IS NULL THEN t.loaded_at ELSE s.loaded_at END AS loaded_at
-FROM sales_txn t LEFT JOIN source s ON t.customer_id = s.customer_id
-UNION ALL
-SELECT * FROM source s
-WHERE NOT EXISTS (SELECT 1 FROM sales_txn t WHERE t.customer_id = s.customer_id)
-"""
-)
-
 UPDATE_MATCHED_ROWS_SQL = (
     "WITH"
     + _SOURCE_SQL
@@ -374,6 +397,14 @@ def clustered_sales_upsert(spark: SparkSession, data_dir: str, batch_id: int | N
     return clustered.read()
 
 
+UPSERT_REAPPLY_IDEMPOTENT_SQL = (
+    "WITH"
+    + _SOURCE_SQL.replace("WHERE batch_id = (SELECT min(batch_id) FROM sales_updates)",
+                          "WHERE batch_id = (SELECT min(batch_id) FROM sales_updates) AND customer_id IS NOT NULL")
+    + UPSERT_SQL.split(_SOURCE_SQL, 1)[1]
+)
+
+
 def upsert_reapply_idempotent(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """The same deduplicated batch without NULL keys applied twice; the second pass changes nothing."""
     table = stored_sales(spark, data_dir)
@@ -472,6 +503,29 @@ def apply_batches(table: VersionedTable, updates: DataFrame) -> list[int]:
     return applied
 
 
+APPLY_ALL_UPDATE_BATCHES_SQL = """
+WITH d AS (
+  SELECT batch_id, transaction_id, customer_id, order_id, amount, sold_at, loaded_at FROM sales_updates
+  QUALIFY row_number() OVER (PARTITION BY batch_id, customer_id ORDER BY transaction_id DESC) = 1
+), last AS (
+  SELECT * FROM d WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY batch_id DESC) = 1
+)
+SELECT CASE WHEN l.customer_id IS NULL THEN t.transaction_id ELSE l.transaction_id END AS transaction_id,
+       t.customer_id,
+       CASE WHEN l.customer_id IS NULL THEN t.order_id ELSE l.order_id END AS order_id,
+       CASE WHEN l.customer_id IS NULL THEN t.amount ELSE l.amount END AS amount,
+       CASE WHEN l.customer_id IS NULL THEN t.sold_at ELSE l.sold_at END AS sold_at,
+       CASE WHEN l.customer_id IS NULL THEN t.loaded_at ELSE l.loaded_at END AS loaded_at
+FROM sales_txn t LEFT JOIN last l ON t.customer_id = l.customer_id
+UNION ALL
+SELECT transaction_id, customer_id, order_id, amount, sold_at, loaded_at FROM last l
+WHERE NOT EXISTS (SELECT 1 FROM sales_txn t WHERE t.customer_id = l.customer_id)
+UNION ALL
+SELECT transaction_id, customer_id, order_id, amount, sold_at, loaded_at FROM d WHERE customer_id IS NULL
+"""
+
+
 def apply_all_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every change batch onto the sales table in batch order, one version per batch."""
     table = stored_sales(spark, data_dir)
