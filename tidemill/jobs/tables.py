@@ -54,6 +54,7 @@ WHERE NOT EXISTS (SELECT 1 FROM sales_txn t WHERE t.customer_id = s.customer_id)
 """
 )
 
+
 class DataQualityError(ValueError):
     """Input rows break a rule the table must hold; nothing was written."""
 
