@@ -36,3 +36,19 @@ def test_interleave_bits(spark):
     df = spark.createDataFrame([(0, 0), (1, 0), (0, 1), (3, 3), (2, 1)], "x int, y int")
     got = [r.z for r in df.select(interleave_bits([F.col("x"), F.col("y")], 2).alias("z")).collect()]
     assert got == [0, 1, 2, 15, 6]
+
+
+def test_wall_clock_micros_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from tidemill.functions.times import ntz_micros
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30),), (dt.datetime(2026, 3, 8, 3, 10),)], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [r.m for r in df.select(ntz_micros(F.col("t")).alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    base = dt.datetime(1970, 1, 1)
+    assert got == [int((dt.datetime(2026, 3, 8, 2, 30) - base).total_seconds() * 1e6), int((dt.datetime(2026, 3, 8, 3, 10) - base).total_seconds() * 1e6)]

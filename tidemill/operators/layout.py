@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemill.functions.times import ntz_micros
 from tidemill.functions.zorder import interleave_bits
 from tidemill.operators import merge
 from tidemill.operators.keysets import KeySet, key_set
@@ -70,8 +71,12 @@ def compact(table: VersionedTable, n_files: int | None = None) -> int:
 def _as_number(df: DataFrame, column: str) -> F.Column:
     """A column as a double that orders like the column; times become epoch microseconds."""
     dtype = df.schema[column].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
+    if isinstance(dtype, T.TimestampNTZType):
+        return ntz_micros(F.col(column)).cast("double")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(F.col(column)).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(column)).cast("double")
     return F.col(column).cast("double")
 
 
