@@ -83,26 +83,27 @@ def _as_number(df: DataFrame, column: str) -> F.Column:
 def _zorder_code(df: DataFrame, columns: Sequence[str], bits: int, accuracy: int = 10_000) -> tuple[DataFrame, str]:
     """Append a Morton code over quantile buckets of ``columns``.
 
-    Each column is cut into 2^bits buckets at approximate quantiles (one
-    distributed pass per column; only the bounds reach the driver), so skewed
-    columns still spread evenly over the code space.
+    Each column is turned into a number once, cut into 2^bits buckets at
+    approximate quantiles (one distributed pass; only the bounds reach the
+    driver), so skewed columns still spread evenly over the code space.
     """
     n_buckets = 2**bits
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds_row = df.agg(
-        *[F.percentile_approx(_as_number(df, c), probs, accuracy).alias(c) for c in columns]
-    ).first()
-    bucket_cols = []
-    for c in columns:
-        bounds = [b for b in (bounds_row[c] or []) if b is not None]
+    numbers = [f"__n{i}" for i in range(len(columns))]
+    numeric = df.select("*", *[_as_number(df, c).alias(n) for c, n in zip(columns, numbers)])
+    bounds_row = numeric.agg(*[F.percentile_approx(n, probs, accuracy).alias(n) for n in numbers]).first()
+    buckets = []
+    for n in numbers:
+        bounds = sorted({b for b in (bounds_row[n] or []) if b is not None})
         # Bucket index = number of bounds below the value; NULLs go to bucket 0.
-        value = _as_number(df, c)
-        below = [F.when(value > F.lit(b), 1).otherwise(0) for b in sorted(set(bounds))]
         idx = F.lit(0)
-        for term in below:
-            idx = idx + term
-        bucket_cols.append(F.coalesce(idx, F.lit(0)))
-    return df.withColumn("__z", interleave_bits(bucket_cols, bits)), "__z"
+        for b in bounds:
+            idx = idx + F.when(F.col(n) > F.lit(b), 1).otherwise(0)
+        buckets.append(F.coalesce(idx, F.lit(0)).alias(f"{n}_bucket"))
+    # Bucket indices are columns of their own, so each is computed once, not once per bit.
+    bucketed = numeric.select("*", *buckets)
+    code = interleave_bits([F.col(f"{n}_bucket") for n in numbers], bits)
+    return bucketed.withColumn("__z", code).drop(*numbers, *[f"{n}_bucket" for n in numbers]), "__z"
 
 
 def cluster(
