@@ -18,7 +18,7 @@ from tidemill.jobs.reports import batch_rows
 from tidemill.operators import cleaning, layout, merge
 from tidemill.operators.keysets import key_set
 from tidemill.schemas import SALES_COLUMNS
-from tidemill.session import work_dir
+from tidemill.session import materialize, work_dir
 from tidemill.sources import tables
 from tidemill.sources.versioned import VersionedTable
 
@@ -72,7 +72,7 @@ def prepared_batch(spark: SparkSession, data_dir: str, batch_id: int | None = No
     batch = batch_rows(tables.sales_updates(spark, data_dir), batch_id)
     if drop_null_keys:
         batch = batch.where(F.col(KEY).isNotNull())
-    return cleaning.dedupe_by_key(batch, KEY).select(*SALES_COLUMNS).checkpoint(eager=True)
+    return materialize(cleaning.dedupe_by_key(batch, KEY).select(*SALES_COLUMNS))
 
 
 def stored_sales(spark: SparkSession, data_dir: str, name: str = "sales") -> VersionedTable:
@@ -498,7 +498,7 @@ def apply_batches(table: VersionedTable, updates: DataFrame) -> list[int]:
         if b in done:
             continue
         batch = cleaning.dedupe_by_key(updates.where(F.col("batch_id") == b), KEY).select(*SALES_COLUMNS)
-        batch = batch.checkpoint(eager=True)
+        batch = materialize(batch)
         layout.low_shuffle_upsert(table, batch, key_set(batch, KEY), parameters={"batch_id": str(b)})
         applied.append(b)
     return applied

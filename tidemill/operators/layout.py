@@ -14,6 +14,7 @@ from tidemill.functions.times import ntz_micros
 from tidemill.functions.zorder import interleave_bits
 from tidemill.operators import merge
 from tidemill.operators.keysets import KeySet, key_set
+from tidemill.session import materialize
 from tidemill.sources.versioned import FILE_COLUMN, VersionedTable
 
 MIB = 1024 * 1024
@@ -262,5 +263,5 @@ def merge_raw_batch(
     columns = table.schema().names
     batch = raw_batch.select(*columns).dropDuplicates()
     merge.check_no_conflicts(table.read().select(key), batch.select(*columns), key)
-    batch = batch.checkpoint(eager=True)
+    batch = materialize(batch)
     return low_shuffle_upsert(table, batch, key_set(batch, key), limit_bytes)

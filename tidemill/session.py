@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _as_conf_value(value: object) -> str:
@@ -79,3 +79,13 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root, for tables a job writes."""
     return f"{shared_root(spark)}/tidemill/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, its lineage cut.
+
+    Used where one batch feeds several steps that must see the same rows; a
+    lost executor then costs a reread, not a recomputation of the batch.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
