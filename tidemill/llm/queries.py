@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm import packing, token_counts
-from tidemill.llm.text import tokenizer_file
+from tidemill.llm import contamination, language, lattice_lm, packing, quality, token_counts, toxicity
+from tidemill.llm.text import fold, tokenizer_file
 
 #: Longest context that a document may fill before it is reported.
 CONTEXT_TOKENS = 1024
@@ -28,3 +28,46 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
     return packing.pack(digests, docs.count())
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a model of six sevenths of them; the others are held out."""
+    docs = _table(spark, folder, "documents")
+    scores = lattice_lm.text_scores(docs, docs.where(~fold(7, 2)), tokenizer_file("piece_bpe_32k.model"))
+    return scores.withColumn("held_out", fold(7, 2))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and a digest of the items."""
+    found = contamination.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.col("matches.item_id")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by models of four fifths of them; the others are held out."""
+    docs = _table(spark, folder, "documents")
+    found = language.identified_languages(docs, language.fitted_identifier(docs.where(~fold(5, 0))))
+    return found.select("doc_id", fold(5, 0).alias("held_out"), "lang_pred", "score", "bits", "accepted")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, learned from the labels of four fifths of them; the others are held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    scores = quality.quality_scores(docs, labels.where(~fold(5, 0)).select("doc_id", F.col("quality").alias("label")))
+    return scores.select("doc_id", fold(5, 0).alias("held_out"), "score", (F.col("score") >= quality.KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score of every document, learned from the toxic ones among two thirds of them; the others are held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.fitted_model(docs.where(~fold(3, 1)), labels.where(~fold(3, 1)).select("doc_id", F.col("toxic").alias("label")))
+    scores = toxicity.toxicity_scores(docs, model)
+    return scores.select("doc_id", fold(3, 1).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,3 +55,30 @@ def fold(parts: int, remainder: int):
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+class WordTable:
+    """A bounded table with a row of numbers per word, summed over texts.
+
+    ``compute`` gets the words that are new, many at once, and returns their
+    rows.  Sums cost an index look-up a word; a full table starts anew.
+    """
+
+    def __init__(self, width: int, compute: Callable[[list[bytes]], np.ndarray], limit: int = 300_000):
+        self.compute, self.limit = compute, limit
+        self.place: dict[bytes, int] = {}
+        self.rows = np.zeros((1024, width))
+
+    def sums(self, texts: list[list[bytes]]) -> np.ndarray:
+        """For each text, given as its words, the sum of its words' rows."""
+        new = [w for w in {w for words in texts for w in words} if w not in self.place]
+        if len(self.place) + len(new) > self.limit:
+            self.place.clear()
+            new = list({w for words in texts for w in words})
+        if new:
+            first = len(self.place)
+            while len(self.rows) < first + len(new):
+                self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+            self.rows[first : first + len(new)] = self.compute(new)
+            self.place.update(zip(new, range(first, first + len(new)), strict=True))
+        return np.array([self.rows[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].sum(axis=0) for words in texts])
