@@ -8,9 +8,9 @@ difference is never driven below zero.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -25,23 +25,50 @@ TOXIC_SCORE = 0.7
 #: Words are hashed to so many features.
 BUCKETS = 1 << 20
 #: The classifier is fitted on about so many toxic and so many unlabelled whole documents at most.
-POSITIVES, UNLABELLED = 8_000, 24_000
-#: A feature needs so many toxic documents, and a share of them.
-LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.002
+POSITIVES, UNLABELLED = 8_000, 16_000
+#: Lengths of the beginnings, in bytes, that tell related words, and how many words make a shared beginning remarkable.
+STEMS, SHARED = (5, 6, 7, 8), (2, 4)
+#: A feature must be in so many toxic documents, and so many times as frequent there as in all text.
+LEAST_DOCUMENTS, LEAST_LIFT = 4, 5
 STEPS, RATE, PENALTY = 400, 0.05, 2e-4
-EDGES = re.compile(rb"^[\x00-\x40\x5b-\x60\x7b-\x7f]+|[\x00-\x40\x5b-\x60\x7b-\x7f]+$")
+SIGNS = bytes(b for b in range(128) if not chr(b).isalpha())
 
 
-def _bucket(word: bytes) -> int:
-    """The feature of a word without the signs around it; -1 for signs alone."""
-    bare = EDGES.sub(b"", word.lower())
-    return crc32(bare) % BUCKETS if bare else -1
+def _buckets(word: bytes) -> tuple[int, ...]:
+    """The features of a word: itself without the signs around it, and its first bytes, as its relatives share them."""
+    bare = word.lower().strip(SIGNS)
+    return (crc32(bare + b" ") % BUCKETS, *(crc32(bare[:n]) % BUCKETS for n in STEMS if len(bare) >= n)) if bare else ()
 
 
-def features(text: bytes, memo: Memo) -> np.ndarray:
-    """The features of all distinct words of a text, ascending."""
-    own = np.unique(np.fromiter(map(memo.__getitem__, text.split()), np.int64))
-    return own[own >= 0]
+def _shared(own: np.ndarray, n: int) -> np.ndarray:
+    """The features that say that ``n`` distinct words or more have these."""
+    return (own * 31 + n) % BUCKETS
+
+
+class FeatureReader:
+    """The features of the distinct words of a text, and which of them several words share; only ``wanted`` ones if given."""
+
+    def __init__(self, wanted: np.ndarray | None = None):
+        self.wanted = wanted
+        if wanted is not None:
+            every = np.arange(BUCKETS)
+            self.needed = wanted | np.logical_or.reduce([wanted[_shared(every, n)] for n in SHARED])
+        self.words = Memo(self._word)
+
+    def _word(self, word: bytes) -> bytes:
+        own = _buckets(word)
+        if self.wanted is not None:
+            own = [f for f in own if self.needed[f]]
+        return pack(f"<{len(own)}q", *own)
+
+    def read(self, text: bytes) -> np.ndarray:
+        own = np.sort(np.frombuffer(b"".join(map(self.words.__getitem__, set(text.split()))), "<i8"))
+        if not len(own):
+            return own
+        first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+        times, own = np.diff(np.r_[first, len(own)]), own[first]
+        own = np.unique(np.concatenate([own, *(_shared(own[times >= n], n) for n in SHARED)]))
+        return own if self.wanted is None else own[self.wanted[own]]
 
 
 @dataclass(frozen=True)
@@ -59,14 +86,9 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float)
     prior = min(max(prior, 1e-4), 0.95)
     if not positive or not unlabelled:
         return ToxicityModel(weights, float(np.log(prior / (1 - prior))) if positive else -5.0)
-    seen = np.bincount(np.concatenate(positive), minlength=BUCKETS)
-    used = np.flatnonzero(seen >= max(LEAST_DOCUMENTS if len(positive) > 50 else 2, LEAST_SHARE * len(positive)))
-    column = np.full(BUCKETS, -1)
-    column[used] = np.arange(len(used))
     docs = positive + unlabelled
+    used, at = np.unique(np.concatenate(docs), return_inverse=True)
     row = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    at = column[np.concatenate(docs)]
-    row, at = row[at >= 0], at[at >= 0]
     is_p = np.arange(len(docs)) < len(positive)
     share = np.where(is_p, 1 / len(positive), 1 / len(unlabelled))
     w = np.zeros(len(used) + 1)
@@ -105,17 +127,42 @@ def fitted_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     texts = ids_and_texts(docs)
     positive = texts.join(known.where((F.col("label") == 1) & (place < POSITIVES / toxic)), "doc_id", "left_semi")
     other = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < (1 << 20) * UNLABELLED / max(1, docs.count()))
-    both = [[np.frombuffer(r.own, "<i4").astype(np.int64) for r in _feature_rows(x).collect()] for x in (positive, other)]
+    wanted = _telling_features(positive, other, toxic)
+    both = [_read(x, wanted) for x in (positive, other)]
     return fit(*both, toxic / labelled)
 
 
-def _feature_rows(texts: DataFrame) -> DataFrame:
+def _document_counts(texts: DataFrame, least: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """How many of ``texts`` have each feature, 0 if fewer than ``least``; at the end, how many texts there are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, seen = FeatureReader(wanted), np.zeros(BUCKETS + 1, np.int64)
+        for batch in batches:
+            for t in blobs(batch["text"]):
+                seen[reader.read(t)] += 1
+            seen[-1] += batch.num_rows
+        some = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(some), pa.array(seen[some])], ["feature", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+    found = counts.where((F.col("n") >= least) | (F.col("feature") == BUCKETS)).toPandas()
+    return np.bincount(found["feature"], found["n"], BUCKETS + 1)
+
+
+def _telling_features(positive: DataFrame, other: DataFrame, toxic: int) -> np.ndarray:
+    """For each feature whether it is frequent enough in the toxic texts, by itself and against all text."""
+    in_toxic = _document_counts(positive, min(LEAST_DOCUMENTS, 1 + toxic // 10))
+    in_all = _document_counts(other, 1, in_toxic[:-1] > 0)
+    return (in_toxic[:-1] > 0) & (in_toxic[:-1] / max(1, in_toxic[-1]) >= LEAST_LIFT * in_all[:-1] / max(1, in_all[-1]))
+
+
+def _read(texts: DataFrame, wanted: np.ndarray) -> list[np.ndarray]:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = Memo(_bucket)
+        reader = FeatureReader(wanted)
         for batch in batches:
-            yield pa.record_batch([pa.array([features(t, memo).astype("<i4").tobytes() for t in blobs(batch["text"])], pa.binary())], ["own"])
+            yield pa.record_batch([pa.array([reader.read(t).tobytes() for t in blobs(batch["text"])], pa.binary())], ["own"])
 
-    return texts.select("text").mapInArrow(read, "own binary")
+    return [np.frombuffer(r.own, "<i8") for r in texts.select("text").mapInArrow(read, "own binary").collect()]
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -127,8 +174,9 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, own = Memo(_bucket), shared.value
+        own = shared.value
+        reader = FeatureReader(own.weights != 0)
         for batch in batches:
-            yield pa.record_batch([batch["doc_id"], pa.array([own.score(features(t, memo)) for t in blobs(batch["text"])], pa.float64())], ["doc_id", "score"])
+            yield pa.record_batch([batch["doc_id"], pa.array([own.score(reader.read(t)) for t in blobs(batch["text"])], pa.float64())], ["doc_id", "score"])
 
     return ids_and_texts(docs).mapInArrow(score, "doc_id long, score double")
