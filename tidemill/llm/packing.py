@@ -42,7 +42,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.words = Memo(self._ids, limit=250_000)
+        self.words = Memo(self._ids)
 
     def _ids(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm import contamination, language, lattice_lm, packing, quality, token_counts, toxicity
+from tidemill.llm import contamination, language, lattice_lm, packing, quality, shingle_join, token_counts, toxicity
 from tidemill.llm.text import fold, tokenizer_file
 
 #: Longest context that a document may fill before it is reported.
@@ -71,3 +71,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fitted_model(docs.where(~fold(3, 1)), labels.where(~fold(3, 1)).select("doc_id", F.col("toxic").alias("label")))
     scores = toxicity.toxicity_scores(docs, model)
     return scores.select("doc_id", fold(3, 1).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return shingle_join.near_duplicates(_table(spark, folder, "documents"))
