@@ -175,3 +175,17 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], pa.array(model.scores(_matrix(batch["stats"])))], ["doc_id", "score"])
 
     return stats.mapInArrow(score, "doc_id long, score double")
+
+
+def worth_keeping(docs: DataFrame, labels: DataFrame, least: float = KEEP_SCORE) -> DataFrame:
+    """The rows of ``docs``, as they are, whose text scores at least ``least``; all of them without labels."""
+    model = fitted_model(materialize(document_statistics(docs)), labels)
+    if model is None:
+        return docs
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = model.scores(np.array([statistics(t) for t in blobs(batch["text"])]).reshape(-1, N_STATISTICS))
+            yield batch.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

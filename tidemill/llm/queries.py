@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm import contamination, language, lattice_lm, packing, quality, shingle_join, token_counts, toxicity
+from tidemill.llm import contamination, language, lattice_lm, line_dedup, packing, quality, shingle_join, token_counts, toxicity, vector_dedup
 from tidemill.llm.text import fold, tokenizer_file
 
 #: Longest context that a document may fill before it is reported.
@@ -76,3 +76,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return shingle_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near duplicates every embedding has among those of its label, and which of each group stays."""
+    return vector_dedup.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one, and how many went."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.components import components
-from tidemill.llm.text import Memo, blobs, ids_and_texts
+from tidemill.llm.text import Memo, blobs, document_key, without
 from tidemill.session import materialize
 
 WORDS = 5
@@ -100,7 +100,7 @@ def parity(own: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, node (equal for equal sets, null for empty ones), n, sketch and keys of every whole text."""
+    """doc, doc_id, node (equal for equal sets, null for empty ones), n, sketch and keys of every whole text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = Memo(_word)
@@ -113,9 +113,10 @@ def sketches(docs: DataFrame) -> DataFrame:
                 sketched.append(parity(own).view(np.int64))
                 met.append(keys(own).view(np.int64) if len(own) else [])
             longs = pa.list_(pa.int64())
-            yield pa.record_batch([batch["doc_id"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketched, longs), pa.array(met, longs)], ["doc_id", "node", "n", "sketch", "keys"])
+            yield pa.record_batch([batch["doc"], batch["doc_id"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketched, longs), pa.array(met, longs)], ["doc", "doc_id", "node", "n", "sketch", "keys"])
 
-    return ids_and_texts(docs).mapInArrow(sketch, "doc_id long, node long, n long, sketch array<long>, keys array<long>")
+    texts = docs.select(document_key().alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(sketch, "doc long, doc_id long, node long, n long, sketch array<long>, keys array<long>")
 
 
 def _node(own: np.ndarray) -> int:
@@ -144,7 +145,7 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                     found[node] = own.view(np.int64)
             yield pa.record_batch([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], ["node", "shingles"])
 
-    sets = ids_and_texts(docs).mapInArrow(read, "node long, shingles array<long>")
+    sets = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(read, "node long, shingles array<long>")
     return sets.join(nodes.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
@@ -163,14 +164,8 @@ def _may_link(a: str, b: str):
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * differing <= (100 - PERCENT) * (n + m))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Each document's group of near duplicates: doc_id, n_shingles, component_id.
-
-    Two texts are linked if their sets of five-word shingles have a Jaccard
-    similarity of 0.8 or more; a group is what links reach, named by its
-    smallest doc_id.  Texts without words (null, empty, white space) are alone.
-    One row per input row; repeated rows are copies of each other.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc, doc_id, node, n and component of every row; node and component are null for texts without words."""
     base = materialize(sketches(docs))
     entries = base.select("node", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
@@ -196,6 +191,33 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if not found.isEmpty():
             links = links.union(found)
             groups = components(links)
-    named = base.select("doc_id", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return base.select("doc", "doc_id", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Each document's group of near duplicates: doc_id, n_shingles, component_id.
+
+    Two texts are linked if their sets of five-word shingles have a Jaccard
+    similarity of 0.8 or more; a group is what links reach, named by its
+    smallest doc_id.  Texts without words (null, empty, white space) are alone.
+    One row per input row; repeated rows are copies of each other.
+    """
+    named = _grouped(docs)
     least = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return named.join(least, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def representatives(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that of the smallest doc_id.
+
+    Texts without words are in no group and stay; of rows that are equal in
+    doc_id and text one stays.
+    """
+    rows = materialize(_grouped(docs).where("component is not null").select("doc", "doc_id", "component"))
+    kept = rows.groupBy("component").agg(F.min_by("doc", F.struct("doc_id", "doc")).alias("kept"))
+    left = without(docs, rows.join(kept, "component").where("doc != kept").select("doc"))
+    repeated = materialize(rows.groupBy("doc").count().where("count > 1").select("doc"))
+    if repeated.isEmpty():
+        return left
+    again = left.withColumn("_doc", document_key()).join(repeated.toDF("_doc"), "_doc", "left_semi").dropDuplicates(["_doc"])
+    return without(left, repeated).union(again.select(*docs.columns))

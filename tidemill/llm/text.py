@@ -7,9 +7,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.session import materialize
+
 #: What bytes.split() splits on, and what words are made of where only white space separates them.
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
 
@@ -44,6 +46,22 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+#: Keys of rows to leave out go to the documents up to this size; beyond it the documents are shuffled to them.
+BROADCAST_BYTES = 32 << 20
+
+
+def document_key() -> Column:
+    """A hash of doc_id and text: rows that are equal in both are the same document."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``document_key`` is in ``keys`` (one column, ``doc``)."""
+    gone = materialize(keys.distinct()).withColumnRenamed("doc", "_doc")
+    gone = F.broadcast(gone) if gone.count() * 64 <= BROADCAST_BYTES else gone
+    return docs.withColumn("_doc", document_key()).join(gone, "_doc", "left_anti").select(*docs.columns)
+
+
 def fold(parts: int, remainder: int):
     """True for rows whose crc32 of the doc_id as text leaves ``remainder`` on division by ``parts``.
 
