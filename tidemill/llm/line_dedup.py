@@ -9,6 +9,8 @@ a banded edit distance.  Everything here is Spark SQL functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tidemill.session import materialize
 
 #: Most edits between two lines that count as one, and fewest characters of lines that are compared at all.
 EDITS, LEAST_CHARS = 2, 40
+#: Letters whose counts tell most lines apart that only share a segment.
+LETTERS = "eainrtsohdlucmgw"
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -46,6 +50,19 @@ def _keys(own: bool) -> Column:
     return F.array(*found)
 
 
+def _letters() -> Column:
+    """How often each of ``LETTERS`` occurs in the line, modulo 16, in four bits each."""
+    counts = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(x))) for x in LETTERS)
+    return reduce(lambda a, b: a.bitwiseOR(b), (F.shiftleft(c.bitwiseAND(15).cast("long"), 4 * i) for i, c in enumerate(counts)))
+
+
+def _may_match() -> Column:
+    """Whether the letters of two lines allow for so few edits: each changes two counts by 1 at most."""
+    a, b = F.col("letters"), F.col("other_letters")
+    apart = (F.abs(F.shiftrightunsigned(a, 4 * i).bitwiseAND(15) - F.shiftrightunsigned(b, 4 * i).bitwiseAND(15)) for i in range(len(LETTERS)))
+    return sum(F.least(d, 16 - d) for d in apart) <= 2 * EDITS
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines to remove of each document: doc, removed (places from 0, ascending).
 
@@ -53,16 +70,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``EDITS`` edits of one that first stands earlier goes everywhere.
     """
     every = lines(docs)
-    distinct = every.groupBy("hash").agg(F.min(F.struct("doc_id", "doc", "at")).alias("first"), F.count("*").alias("times"), F.min("line").alias("line")).withColumn("size", F.length("line"))
-    listed = distinct.select(F.explode(_keys(True)).alias("key"), F.col("hash").alias("other"))
-    met = distinct.select(F.explode(_keys(False)).alias("key"), "hash").join(listed, "key").where("hash != other").select("hash", "other").distinct()
-    texts = distinct.select("hash", "first", "line")
-    both = met.join(texts, "hash").join(texts.select(*(F.col(c).alias(f"other_{c}") for c in texts.columns)).withColumnRenamed("other_hash", "other"), "other")
-    near = both.where(F.levenshtein("line", "other_line", EDITS) >= 0)
+    # One aggregate holds all, so that every use below reads the same shuffled lines.
+    distinct = every.groupBy("hash").agg(F.min(F.struct("doc_id", "doc", "at", "line", _letters().alias("letters"))).alias("first"))
+    own = distinct.select("hash", "first.line", "first.letters").withColumn("size", F.length("line"))
+    listed = own.select(F.explode(_keys(True)).alias("key"), F.col("hash").alias("other"), F.col("letters").alias("other_letters"))
+    probes = own.select(F.explode(_keys(False)).alias("key"), "hash", "letters")
+    met = probes.join(listed, "key").where((F.col("hash") != F.col("other")) & _may_match()).select("hash", "other").distinct()
+    both = met.join(distinct, "hash").join(distinct.select(F.col("hash").alias("other"), F.col("first").alias("other_first")), "other")
+    near = both.where(F.levenshtein("first.line", "other_first.line", EDITS) >= 0)
     later = near.select(F.when(F.col("first") > F.col("other_first"), F.col("hash")).otherwise(F.col("other")).alias("hash")).distinct()
-    gone = distinct.select("hash", "first", "times").join(later.withColumn("near", F.lit(True)), "hash", "left").where("near or times > 1").select("hash", "first", "near")
-    here = F.struct("doc_id", "doc", "at")
-    removed = every.select("doc_id", "doc", "at", "hash").join(gone, "hash").where(F.coalesce("near", F.lit(False)) | (here != F.col("first")))
+    stays = distinct.join(later, "hash", "left_anti").select("hash", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"))
+    places = every.select("doc", "at", "hash").join(stays, "hash", "left")
+    removed = places.where(F.col("first_doc").isNull() | (F.col("doc") != F.col("first_doc")) | (F.col("at") != F.col("first_at")))
     return removed.groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("removed"))
 
 
