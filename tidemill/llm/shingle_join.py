@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.components import components
-from tidemill.llm.text import Memo, blobs, document_key, without
+from tidemill.llm.text import blobs, document_key, without
 from tidemill.session import materialize
 
 WORDS = 5
@@ -37,9 +37,9 @@ SEGMENTS = 32
 #: In bands up to this size sets meet in single shingles, which misses none.
 SMALL = 40
 #: Longs of the parity sketch; bits of the filter that picks the sets to verify.
-SKETCH, FILTER_BITS = 4, 1 << 26
-#: Rounds of stars before the remaining pairs are compared.
-STARS = 3
+SKETCH, FILTER_BITS = 8, 1 << 26
+#: Rounds of stars before the remaining pairs are compared, and members that each set tries in a round.
+STARS, TRIES = 2, 4
 MIX, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -50,14 +50,9 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _word(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word)
-
-
-def shingles(text: bytes, memo: Memo, size: int = WORDS) -> np.ndarray:
+def shingles(text: bytes, size: int = WORDS) -> np.ndarray:
     """Hashes of the distinct runs of ``size`` words, A-Z lower-cased, ascending; of all words if there are fewer."""
-    words = text.lower().split()
-    own = np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
+    own = np.frombuffer(b"".join(map(xxhash.xxh64_digest, text.lower().split())), "<u8")
     if not len(own):
         return own
     size = min(size, len(own))
@@ -103,11 +98,10 @@ def sketches(docs: DataFrame) -> DataFrame:
     """doc, doc_id, node (equal for equal sets, null for empty ones), n, sketch and keys of every whole text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = Memo(_word)
         for batch in batches:
             nodes, sizes, sketched, met = [], [], [], []
             for text in blobs(batch["text"]):
-                own = shingles(text, memo)
+                own = shingles(text)
                 sizes.append(len(own))
                 nodes.append(_node(own) if len(own) else None)
                 sketched.append(parity(own).view(np.int64))
@@ -136,11 +130,11 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, wanted = Memo(_word), shared.value
+        wanted = shared.value
         for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             found = {}
             for text in blobs(batch["text"]):
-                own = shingles(text, memo)
+                own = shingles(text)
                 if len(own) and wanted[(at := (node := _node(own)) % FILTER_BITS) >> 3] >> (at & 7) & 1:
                     found[node] = own.view(np.int64)
             yield pa.record_batch([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], ["node", "shingles"])
@@ -177,10 +171,11 @@ def _grouped(docs: DataFrame) -> DataFrame:
         own = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed_keys = own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "n", "sketch", "component"), F.xxhash64("node", F.lit(stars))).alias("b")).where("low < high")
         if stars < STARS:
-            # Around one member of each key; each set tries the one that it shares most keys with.
+            # Around one member of each key; each set tries those that it shares most keys with.
             pairs = own.select("key", F.struct("node", "n", "sketch", "component").alias("a")).join(mixed_keys, "key").where((F.col("a.component") != F.col("b.component")) & _may_link("a", "b"))
             counted = pairs.groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("other")).count()
-            pairs = counted.groupBy("node").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
+            best = counted.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "other")), asc=False), 1, TRIES).alias("best"))
+            pairs = best.select("node", F.explode("best.other").alias("other"))
         else:
             rest = own.join(mixed_keys.select("key"), "key", "left_semi").select("key", F.struct("node", "n", "sketch", "component").alias("a"))
             pairs = rest.join(rest.withColumnRenamed("a", "b"), "key").where((F.col("a.component") < F.col("b.component")) & _may_link("a", "b")).select(F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct()

@@ -23,7 +23,7 @@ class Memo(dict):
     cost of a text that of its new words.  When full it starts anew.
     """
 
-    def __init__(self, compute: Callable, limit: int = 800_000, longest: int = 64):
+    def __init__(self, compute: Callable, limit: int = 400_000, longest: int = 64):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
 
