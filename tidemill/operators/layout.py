@@ -15,11 +15,12 @@ from tidemill.functions.zorder import interleave_bits
 from tidemill.operators import merge
 from tidemill.operators.keysets import KeySet, key_set
 from tidemill.session import materialize
-from tidemill.sources.versioned import FILE_COLUMN, VersionedTable
+from tidemill.sources.versioned import FILE_COLUMN, VersionedTable, file_path
 
 MIB = 1024 * 1024
 TARGET_FILE_SIZE_PROPERTY = "targetFileSize"
 DEFAULT_TARGET_FILE_SIZE = 64 * MIB
+KEY_CUTS = 500
 
 
 def target_file_size(table: VersionedTable) -> int:
@@ -129,8 +130,10 @@ def cluster(
         data = df.repartitionByRange(count, *[F.col(c).asc_nulls_first() for c in order]).sortWithinPartitions(*order)
     else:
         coded, z = _zorder_code(df, columns, bits)
-        data = coded.repartitionByRange(count, z).sortWithinPartitions(z).drop(z)
-    new = table.write_files(data, max_records_per_file=rows_per_file)
+        # The hash lets rows of one code span several files.
+        data = coded.repartitionByRange(count, z, F.xxhash64(*df.columns)).sortWithinPartitions(z).drop(z)
+    # A guard only: ranges come out near the target, and one slightly above it should stay one file.
+    new = table.write_files(data, max_records_per_file=rows_per_file and 2 * rows_per_file)
     previous = table.latest_entry()
     stats = list(dict.fromkeys(list(previous.stats_columns or []) + columns))
     return table.commit(
@@ -139,20 +142,38 @@ def cluster(
     )
 
 
+def _files_for_many_keys(stats: DataFrame, keys: KeySet, lo: F.Column, hi: F.Column) -> DataFrame:
+    """Files whose range [``lo``, ``hi``] holds a key, for key sets too large to list.
+
+    Up to ``KEY_CUTS`` file minima cut the key space into intervals.  A file
+    is needed if an interval inside its range holds any key; the two intervals
+    that its range ends in are compared key by key.
+    """
+    sample = stats.where(lo.isNotNull()).select(lo.alias("cut")).distinct().orderBy(F.xxhash64("cut")).limit(KEY_CUTS)
+    cuts = F.array(*[F.lit(r.cut) for r in sorted(sample.collect())])
+
+    def interval(value: F.Column) -> F.Column:
+        return F.size(F.filter(cuts, lambda c: c <= value))
+
+    placed = keys.frame.select(F.col(keys.key).alias("__key"), interval(F.col(keys.key)).alias("__at"))
+    held = F.array(*[F.lit(r[0]) for r in placed.select("__at").distinct().collect()]).cast("array<int>")
+    ranged = stats.where(lo.isNotNull()).withColumns({"__first": interval(lo), "__last": interval(hi)})
+    inside = F.exists(held, lambda i: (i > F.col("__first")) & (i < F.col("__last")))
+    edges = ranged.where(~inside).withColumn("__at", F.explode(F.array_distinct(F.array("__first", "__last"))))
+    at_edge = edges.join(placed, (edges["__at"] == placed["__at"]) & (placed["__key"] >= lo) & (placed["__key"] <= hi), "left_semi")
+    return ranged.where(inside).select(*stats.columns).union(at_edge.select(*stats.columns).distinct())
+
+
 def files_for_keys(table: VersionedTable, keys: KeySet, version: int | None = None) -> DataFrame:
     """Statistics rows of the files whose key range can hold one of the keys.
 
     Files are chosen per key, not by the keys' overall range, so one far-off
-    key does not select every file.  Above the key cap, files are chosen by
-    the key set's overall range: coarser skipping, never a lost match.
+    key does not select every file; small and large key sets choose alike.
     """
     stats = table.files(version)
     lo, hi = F.col(f"min_{keys.key}"), F.col(f"max_{keys.key}")
     if keys.values is None:
-        bounds = keys.frame.agg(F.min(keys.key).alias("lo"), F.max(keys.key).alias("hi")).first()
-        if bounds.lo is None:
-            return stats.where(F.lit(False))
-        return stats.where((lo <= F.lit(bounds.hi)) & (hi >= F.lit(bounds.lo)))
+        return _files_for_many_keys(stats, keys, lo, hi)
     if not keys.values:
         return stats.where(F.lit(False))
     wanted = F.array(*[F.lit(v) for v in sorted(keys.values)])
@@ -195,7 +216,7 @@ def touched_files(table: VersionedTable, keys: KeySet) -> list[str]:
     candidates = [r[FILE_COLUMN] for r in files_for_keys(table, keys).select(FILE_COLUMN).collect()]
     if not candidates:
         return []
-    scan = table.read_files(candidates).select(keys.key, F.col("_metadata.file_path").alias(FILE_COLUMN))
+    scan = table.read_files(candidates).select(keys.key, file_path().alias(FILE_COLUMN))
     return [r[FILE_COLUMN] for r in keys.keep(scan).select(FILE_COLUMN).distinct().collect()]
 
 
@@ -221,7 +242,7 @@ def low_shuffle_upsert(
     decision = merge.Broadcast(source, limit_bytes)
     rewritten = merge.apply_updates(touched_rows, source, key, decision)
     inserted = merge.insert_unmatched(touched_rows, source, key, decision)
-    new = table.write_files(rewritten.unionByName(inserted))
+    new = table.write_files(rewritten.unionByName(inserted), max_records_per_file=_sizing(table, None)[1])
     kept = table.files().where(~F.col(FILE_COLUMN).isin(touched))
     version = table.commit(
         operation, new, table.schema(), list(previous.stats_columns or []), kept_files=kept,
@@ -241,7 +262,7 @@ def upsert_table(
     """Upsert a batch with one row per key as one new version that rewrites the whole table."""
     previous = table.latest_entry()
     result = merge.upsert(table.read(), source, key, limit_bytes)
-    new = table.write_files(result)
+    new = table.write_files(result, max_records_per_file=_sizing(table, None)[1])
     return table.commit(
         operation, new, table.schema(), list(previous.stats_columns or []), files_removed=int(previous.n_files),
         properties=table.properties(), parameters=parameters,

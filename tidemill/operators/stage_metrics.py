@@ -63,5 +63,5 @@ def tuning_speedups(stages: DataFrame) -> DataFrame:
         *setting,
         "n_runs",
         "mean_run_s",
-        (F.col("__base_s") / F.col("mean_run_s")).alias("speedup"),
+        F.try_divide("__base_s", "mean_run_s").alias("speedup"),
     )

@@ -61,21 +61,24 @@ def broadcast_under(limit_bytes: int = 100 * MIB) -> dict[str, object]:
     return conf
 
 
-def auto_partitions(advisory_bytes: int = 128 * MIB, initial_partitions: int = 4096) -> dict[str, object]:
+def auto_partitions(advisory_bytes: int = 128 * MIB, input_bytes: int = 0) -> dict[str, object]:
     """Start with many shuffle partitions and let adaptive execution merge them to ``advisory_bytes``.
 
     ``parallelismFirst`` is off so the advisory size, not the core count,
-    decides the final partition count; skewed partitions are split.
+    decides the final partition count; skewed partitions are split.  Partitions
+    are only ever merged, so there are at first twice as many as ``input_bytes``
+    needs, and 4,096 at least.
     """
+    initial_partitions = max(4096, -(-2 * int(input_bytes) // int(advisory_bytes)))
     conf = untuned()
     conf.update(
         {
             _ADAPTIVE + "skewJoin.enabled": True,
             _ADAPTIVE + "coalescePartitions.enabled": True,
             _ADAPTIVE + "coalescePartitions.parallelismFirst": False,
-            _ADAPTIVE + "coalescePartitions.initialPartitionNum": int(initial_partitions),
+            _ADAPTIVE + "coalescePartitions.initialPartitionNum": initial_partitions,
             _ADAPTIVE + "advisoryPartitionSizeInBytes": int(advisory_bytes),
-            "spark.sql.shuffle.partitions": int(initial_partitions),
+            "spark.sql.shuffle.partitions": initial_partitions,
         }
     )
     return conf

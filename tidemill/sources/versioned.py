@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,11 @@ _HISTORY_WITH_VERSION = T.StructType([T.StructField("version", T.LongType())] +
 FILE_COLUMN = "file_path"
 
 
+def file_path() -> Column:
+    """The path of a scanned row's file as readers take it; Spark reports it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def file_statistics(data: DataFrame, stats_columns: Sequence[str]) -> DataFrame:
     """Per data file of a file scan: row count, byte size and key range statistics.
 
@@ -70,7 +75,7 @@ def file_statistics(data: DataFrame, stats_columns: Sequence[str]) -> DataFrame:
         ]
     return (
         data.select(
-            F.col("_metadata.file_path").alias(FILE_COLUMN),
+            file_path().alias(FILE_COLUMN),
             F.col("_metadata.file_size").alias("file_size"),
             *stats_columns,
         )
@@ -169,7 +174,7 @@ class VersionedTable:
             return df.withColumn(FILE_COLUMN, F.lit(None).cast("string")) if with_file_path else df
         df = self.spark.read.schema(schema).parquet(*paths)
         if with_file_path:
-            df = df.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
+            df = df.withColumn(FILE_COLUMN, file_path())
         return df
 
     def read_files(self, paths: Sequence[str], version: int | None = None) -> DataFrame:
