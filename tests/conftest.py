@@ -16,7 +16,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))  # for Spark's Python workers
 
-TABLES = ["sales_txn", "cust_dim", "sales_updates", "stage_runs"]
+TABLES = ["sales_txn", "cust_dim", "sales_updates", "stage_runs", "task_runs"]
 
 
 def data_dir(name: str) -> str:

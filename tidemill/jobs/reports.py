@@ -273,3 +273,57 @@ FROM settings s LEFT JOIN base b USING (job_name)
 def tuning_speedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and tuning setting: runs, mean run time and speed-up over untuned runs."""
     return stage_metrics.tuning_speedups(tables.stage_runs(spark, data_dir))
+
+
+TASK_SKEW_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM task_runs),
+s AS (SELECT DISTINCT run_id, stage_id, job_name FROM stage_runs)
+SELECT run_id, stage_id, any_value(job_name), count(*), max(n_rows), median(n_rows),
+       max(n_rows) / nullif(median(n_rows), 0), sum(spill_bytes), max(spill_bytes)
+FROM t LEFT JOIN s USING (run_id, stage_id)
+WHERE succeeded
+GROUP BY run_id, stage_id
+"""
+
+
+def task_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recorded stage, the largest task against the median one, and the spill, to find skewed stages."""
+    done = tables.task_runs(spark, data_dir).where("succeeded").dropDuplicates()
+    stages = done.groupBy("run_id", "stage_id").agg(
+        F.count("*").alias("n_tasks"),
+        F.max("n_rows").alias("max_task_rows"),
+        F.median("n_rows").alias("median_task_rows"),
+        F.sum("spill_bytes").alias("spill_bytes"),
+        F.max("spill_bytes").alias("max_task_spill_bytes"),
+    )
+    names = tables.stage_runs(spark, data_dir).select("run_id", "stage_id", "job_name").distinct()
+    return stages.join(names, ["run_id", "stage_id"], "left").select(
+        "run_id",
+        "stage_id",
+        "job_name",
+        "n_tasks",
+        "max_task_rows",
+        "median_task_rows",
+        F.try_divide("max_task_rows", "median_task_rows").alias("skew_ratio"),
+        "spill_bytes",
+        "max_task_spill_bytes",
+    )
+
+
+QUARANTINE_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM sales_txn)
+SELECT reason, count(*)
+FROM (SELECT unnest([CASE WHEN amount IS NULL THEN 'amount_null' END, CASE WHEN isnan(amount) THEN 'amount_nan' END,
+                     CASE WHEN sold_at IS NULL THEN 'sold_at_null' END]) AS reason FROM s)
+WHERE reason IS NOT NULL
+GROUP BY reason
+"""
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct landed sales that the ingest sets aside, per reason; a row with two faults counts under both."""
+    faults = {"amount_null": F.col("amount").isNull(), "amount_nan": F.isnan("amount"), "sold_at_null": F.col("sold_at").isNull()}
+    reasons = F.array_compact(F.array(*[F.when(fault, F.lit(name)) for name, fault in faults.items()]))
+    # Only faulty rows are compared with each other.
+    bad = tables.sales_txn(spark, data_dir).where(F.size(reasons) > 0).dropDuplicates()
+    return bad.select(F.explode(reasons).alias("reason")).groupBy("reason").agg(F.count("*").alias("n_rows"))

@@ -57,9 +57,23 @@ STAGE_RUNS = T.StructType(
     ]
 )
 
+TASK_RUNS = T.StructType(
+    [
+        T.StructField("task_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("stage_id", T.IntegerType()),
+        T.StructField("succeeded", T.BooleanType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("shuffle_write_bytes", T.LongType()),
+        T.StructField("spill_bytes", T.LongType()),
+        T.StructField("duration_s", T.DoubleType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "sales_txn": SALES_TXN,
     "cust_dim": CUST_DIM,
     "sales_updates": SALES_UPDATES,
     "stage_runs": STAGE_RUNS,
+    "task_runs": TASK_RUNS,
 }

@@ -34,3 +34,7 @@ def sales_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stage_runs")
+
+
+def task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "task_runs")
