@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.components import components
-from tidemill.llm.text import blobs, document_key, without
+from tidemill.llm.text import blobs, computed, document_key, without
 from tidemill.session import materialize
 
 WORDS = 5
@@ -118,7 +118,7 @@ def _node(own: np.ndarray) -> int:
 
 
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """node and shingles of the texts whose sets are among ``nodes``, one row each.
+    """node and shingles of the texts whose sets are among the distinct ``nodes``, one row each.
 
     A bitmap of fixed size keeps most other sets out of the shuffle.
     """
@@ -140,13 +140,12 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], ["node", "shingles"])
 
     sets = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(read, "node long, shingles array<long>")
-    return sets.join(nodes.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    return sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (node, other) whose sets are similar enough."""
-    sets = materialize(_sets(docs, pairs.select("node").union(pairs.select("other"))))
-    both = pairs.join(sets, "node").join(sets.toDF("other", "others"), "other")
+    both = sets.toDF("other", "others").join(pairs, "other").join(sets, "node")
     common = F.size(F.array_intersect("shingles", "others"))
     return both.where(100 * common >= PERCENT * (F.size("shingles") + F.size("others") - common)).select("node", "other")
 
@@ -158,34 +157,43 @@ def _may_link(a: str, b: str):
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * differing <= (100 - PERCENT) * (n + m))
 
 
+def _star_pairs(own: DataFrame, centres: DataFrame, known: DataFrame) -> DataFrame:
+    """Each set with those of its keys' centres that it shares most keys with."""
+    tried = own.join(centres, "key").where(F.col("component") != F.col("centre.component"))
+    counted = tried.groupBy("node", F.col("centre.node").alias("other")).count()
+    a, b = known.select("node", F.struct("n", "sketch").alias("a")), known.select(F.col("node").alias("other"), F.struct("n", "sketch").alias("b"))
+    best = counted.join(a, "node").join(b, "other").where(_may_link("a", "b")).groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "other")), asc=False), 1, TRIES).alias("best"))
+    return best.select("node", F.explode("best.other").alias("other"))
+
+
+def _remaining_pairs(own: DataFrame, centres: DataFrame, known: DataFrame) -> DataFrame:
+    """All pairs that share a key, are in different groups and may be similar enough."""
+    rest = own.join(centres.select("key"), "key", "left_semi").join(known, "node").select("key", F.struct("node", "n", "sketch", "component").alias("a"))
+    met = rest.join(rest.withColumnRenamed("a", "b"), "key").where((F.col("a.component") < F.col("b.component")) & _may_link("a", "b"))
+    return met.select(F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct()
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """doc, doc_id, node, n and component of every row; node and component are null for texts without words."""
     base = materialize(sketches(docs))
     entries = base.select("node", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    known = base.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    met = materialize(entries.join(shared, "key").distinct().join(known, "node"))
+    met = materialize(entries.join(computed(shared), "key").distinct())
+    nodes = computed(met.select("node").distinct())
+    # Few sets meet another one; their sketches and shingles are gathered once.
+    known = computed(base.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), 200)
+    sets = materialize(_sets(docs, nodes))
     links = docs.sparkSession.createDataFrame([], "node long, other long")
     groups = links.toDF("node", "component")
     for stars in range(STARS + 1):
         own = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed_keys = own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "n", "sketch", "component"), F.xxhash64("node", F.lit(stars))).alias("b")).where("low < high")
-        if stars < STARS:
-            # Around one member of each key; each set tries those that it shares most keys with.
-            pairs = own.select("key", F.struct("node", "n", "sketch", "component").alias("a")).join(mixed_keys, "key").where((F.col("a.component") != F.col("b.component")) & _may_link("a", "b"))
-            counted = pairs.groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("other")).count()
-            best = counted.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "other")), asc=False), 1, TRIES).alias("best"))
-            pairs = best.select("node", F.explode("best.other").alias("other"))
-        else:
-            rest = own.join(mixed_keys.select("key"), "key", "left_semi").select("key", F.struct("node", "n", "sketch", "component").alias("a"))
-            pairs = rest.join(rest.withColumnRenamed("a", "b"), "key").where((F.col("a.component") < F.col("b.component")) & _may_link("a", "b")).select(F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct()
-        pairs = materialize(pairs)
-        if pairs.isEmpty():
-            continue
-        found = materialize(_verified(docs, pairs))
+        centre = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(stars)))
+        centres = computed(own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), centre.alias("centre")).where("low < high").select("key", "centre"), 100)
+        pairs = computed((_star_pairs if stars < STARS else _remaining_pairs)(own, centres, known))
+        found = materialize(_verified(sets, pairs))
         if not found.isEmpty():
             links = links.union(found)
-            groups = components(links)
+            groups = computed(components(links))
     return base.select("doc", "doc_id", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 

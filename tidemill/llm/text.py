@@ -46,10 +46,16 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-#: Keys of rows to leave out go to the documents up to this size; beyond it the documents are shuffled to them.
+#: Tables of up to this size go to every task that joins them; beyond it both sides are shuffled.
 BROADCAST_BYTES = 32 << 20
 
 
+def computed(rows: DataFrame, row_bytes: int = 64) -> DataFrame:
+    """``rows``, computed once and marked for a broadcast if their number allows it."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() * row_bytes <= BROADCAST_BYTES else rows
+
+
 def document_key() -> Column:
     """A hash of doc_id and text: rows that are equal in both are the same document."""
     return F.xxhash64("doc_id", "text")
@@ -57,8 +63,7 @@ def document_key() -> Column:
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``document_key`` is in ``keys`` (one column, ``doc``)."""
-    gone = materialize(keys.distinct()).withColumnRenamed("doc", "_doc")
-    gone = F.broadcast(gone) if gone.count() * 64 <= BROADCAST_BYTES else gone
+    gone = computed(keys.distinct().withColumnRenamed("doc", "_doc"))
     return docs.withColumn("_doc", document_key()).join(gone, "_doc", "left_anti").select(*docs.columns)
 
 
