@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.llm.text import gathered
 from tidemill.session import materialize
 
 
@@ -38,7 +39,8 @@ def components(links: DataFrame) -> DataFrame:
     links = materialize(links.where((a != b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
     before = _mark(links)
     while before[0]:
-        links = materialize(_small_star(_large_star(links)))
+        links = gathered(links, before[0])
+        links = materialize(gathered(_small_star(gathered(_large_star(links), before[0])), before[0]))
         now = _mark(links)
         if now == before:
             break

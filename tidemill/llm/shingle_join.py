@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.components import components
-from tidemill.llm.text import blobs, computed, document_key, without
+from tidemill.llm.text import blobs, computed, document_key, gathered, without
 from tidemill.session import materialize
 
 WORDS = 5
@@ -179,6 +179,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     entries = base.select("node", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     met = materialize(entries.join(computed(shared), "key").distinct())
+    met = gathered(met, met.count())
     nodes = computed(met.select("node").distinct())
     # Few sets meet another one; their sketches and shingles are gathered once.
     known = computed(base.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), 200)
@@ -190,7 +191,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
         centre = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(stars)))
         centres = computed(own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), centre.alias("centre")).where("low < high").select("key", "centre"), 100)
         pairs = computed((_star_pairs if stars < STARS else _remaining_pairs)(own, centres, known))
-        found = materialize(_verified(sets, pairs))
+        found = computed(_verified(sets, pairs))
         if not found.isEmpty():
             links = links.union(found)
             groups = computed(components(links))

@@ -48,12 +48,24 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 #: Tables of up to this size go to every task that joins them; beyond it both sides are shuffled.
 BROADCAST_BYTES = 32 << 20
+#: Narrow rows that are worth a task of their own.
+TASK_ROWS = 100_000
+
+
+def gathered(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, about ``count`` of them, in no more tasks than they are worth.
+
+    Each further shuffle of a small table then writes a few files, not one per partition.
+    """
+    return rows.coalesce(1 + count // TASK_ROWS)
 
 
 def computed(rows: DataFrame, row_bytes: int = 64) -> DataFrame:
     """``rows``, computed once and marked for a broadcast if their number allows it."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() * row_bytes <= BROADCAST_BYTES else rows
+    count = rows.count()
+    rows = gathered(rows, count)
+    return F.broadcast(rows) if count * row_bytes <= BROADCAST_BYTES else rows
 
 
 def document_key() -> Column:
