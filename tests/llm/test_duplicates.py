@@ -56,7 +56,7 @@ def test_repeated_lines_go_but_for_the_first(corpus, odd_rows):
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(corpus(*rows)).collect()}
     assert got[1] == (rows[0][1], 0)
     assert got[2] == ("other words stand in this second document line", 1)
-    assert got[3] == ("short", 1)
+    assert got[3] == ("", 2)  # "short" stands in document 1
     assert got[4] == ("", 1)
     assert got[5] == ("", 1)  # three edits from the first line, but one from document 4's
     odd = line_dedup.without_repeated_lines(corpus(*odd_rows), count_as="score")
@@ -64,6 +64,12 @@ def test_repeated_lines_go_but_for_the_first(corpus, odd_rows):
     assert line_dedup.without_repeated_lines(corpus()).count() == 0
 
 
+def test_short_lines_go_if_they_repeat_exactly(corpus):
+    rows = [(1, "Home\n\nHome\n\t\nAbout us"), (2, "home\n\n  About us \n\t\nHomes\n\r"), (3, "x\n" * 3000 + "end\n\r")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(corpus(*rows)).collect()}
+    assert got == {1: ("Home\n\n\t\nAbout us", 1), 2: ("home\n\n\t\nHomes\n\r", 1), 3: ("x\nend\n\r", 2999)}
+
+
 def test_segments_meet_for_all_lines_within_two_edits(corpus):
     rng = random.Random(6)
     base = "".join(rng.choices("abcdefgh ", k=50)).strip().ljust(48, "z")
