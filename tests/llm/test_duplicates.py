@@ -115,6 +115,14 @@ def test_vector_links_equal_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(201, 208))
 
 
+def test_vectors_that_are_all_near_copies_of_one_are_linked(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=16)
+    rows = [(i, (base + rng.normal(size=16) * 0.02).tolist(), 1) for i in range(30)]
+    got = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(29, 0)}
+
+
 def test_each_stage_keeps_the_columns(spark, corpus, odd_rows, tmp_path):
     rows = [*odd_rows, *((100 + i, f"plain text number {i} of the made up corpus for this test") for i in range(20))]
     corpus(*rows).write.parquet(f"{tmp_path}/documents.parquet")

@@ -19,8 +19,8 @@ from tidemill.llm.components import components
 from tidemill.session import materialize
 
 LEAST_COSINE = 0.93
-#: Pivots per vector, and how many of them two similar vectors share.  Of random
-#: pairs in 64 dimensions at a cosine of just 0.93, over 99 in 100 do.
+#: Pivots per vector, and how many of them two similar vectors share (all, if there are fewer).
+#: Of random pairs in 64 dimensions at a cosine of just 0.93, over 99 in 100 do.
 NEAREST, SHARED = 8, 2
 #: Pivots grow with the square root of the vectors between these bounds, so that lists grow no faster.
 FEWEST_PIVOTS, MOST_PIVOTS = 64, 4096
@@ -67,7 +67,7 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     marks = np.zeros((len(rows), int(near.max()) + 1), np.float32)
     np.put_along_axis(marks, near, 1, axis=1)
     units = np.array(rows["unit"].tolist())
-    linked = (marks @ marks.T >= SHARED) & (marks[:, : first["pivot"]] @ marks[:, : first["pivot"]].T == 0) & (units @ units.T >= LEAST_COSINE)
+    linked = (marks @ marks.T >= min(SHARED, near.shape[1])) & (marks[:, : first["pivot"]] @ marks[:, : first["pivot"]].T == 0) & (units @ units.T >= LEAST_COSINE)
     np.fill_diagonal(linked, False)
     if first["low"] != first["high"]:
         own = rows["block"].to_numpy()
