@@ -50,6 +50,15 @@ def test_near_duplicates_equal_brute_force(corpus, odd_rows):
     assert shingle_join.near_duplicates(corpus()).count() == 0
 
 
+def test_small_sets_meet_though_their_only_equal_segment_is_empty():
+    some = np.random.default_rng(3).integers(0, 1 << 63, 2000).astype(np.uint64)
+    segment = (shingle_join.mixed(some, 2) >> np.uint64(33)) % np.uint64(12)
+    differing = np.array([np.flatnonzero(segment == k)[0] for k in range(11)])
+    common = np.setdiff1d(np.flatnonzero(segment < 11), differing)[:44]
+    small, large = np.sort(some[common]), np.sort(some[np.r_[common, differing]])
+    assert np.intersect1d(shingle_join.keys(small), shingle_join.keys(large)).size
+
+
 def test_repeated_lines_go_but_for_the_first(corpus, odd_rows):
     line = "the quick brown fox jumps over the lazy dog today"
     rows = [(1, f"{line}\nshort"), (2, f"other words stand in this second document line\n{line}"), (3, f"{line.replace('quick', 'quack')}\nshort"), (4, f"{line}!!"), (5, f"{line}!!!")]

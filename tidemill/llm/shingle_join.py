@@ -34,8 +34,9 @@ PERCENT = 80
 #: segments of two sets at the least similarity, over a third are equal, so all 32 differ for
 #: fewer than one such pair in a million, and for far fewer of the more similar ones.
 SEGMENTS = 32
-#: In bands up to this size sets meet in single shingles, which misses none.
-SMALL = 40
+#: In bands up to this size sets meet in single shingles, which misses none.  Segments that are
+#: empty in both sets give no key; in larger bands fewer than one pair in 10^8 has no other equal one.
+SMALL = 70
 #: Longs of the parity sketch; bits of the filter that picks the sets to verify.
 SKETCH, FILTER_BITS = 8, 1 << 26
 #: Rounds of stars before the remaining pairs are compared, and members that each set tries in a round.
