@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm import contamination, language, lattice_lm, line_dedup, packing, quality, shingle_join, token_counts, toxicity, vector_dedup
+from tidemill.llm import centroids, contamination, language, lattice_lm, line_dedup, packing, quality, shingle_join, spelling, token_counts, toxicity, vector_dedup
 from tidemill.llm.text import fold, tokenizer_file
 
 #: Longest context that a document may fill before it is reported.
 CONTEXT_TOKENS = 1024
+#: One in so many different words of a document loses a letter before variants are searched.
+SLIPS = 31
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +89,18 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document's text without the lines that repeat an earlier one, and how many went."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents, typing errors included, with the word that it is a variant of."""
+    return spelling.variants(spelling.word_counts(_table(spark, folder, "documents"), slips=SLIPS))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with the inertia and a digest of the final centroid."""
+    found, centres, inertia = centroids.clusters(_table(spark, folder, "embeddings"))
+    if not inertia:
+        return found.selectExpr("*", "0L cluster_inertia", "0L inertia", "'' centroid_sha256")
+    of_cluster = F.create_map(*(F.lit(x) for c, total in inertia.items() for x in (c, F.struct(F.lit(total).cast("long").alias("inertia"), F.sha2(F.lit(",".join(map(str, centres[c]))), 256).alias("sha256")))))
+    own = of_cluster[F.col("cluster")]
+    return found.select("*", own["inertia"].alias("cluster_inertia"), F.lit(sum(inertia.values())).cast("long").alias("inertia"), own["sha256"].alias("centroid_sha256"))
