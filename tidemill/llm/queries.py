@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm import centroids, contamination, language, lattice_lm, line_dedup, packing, quality, shingle_join, spelling, token_counts, toxicity, vector_dedup
+from tidemill.llm import centroids, contamination, language, lattice_lm, line_dedup, packing, quality, shingle_join, spelling, token_counts, toxicity, vector_dedup, web_text
 from tidemill.llm.text import fold, tokenizer_file
 
 #: Longest context that a document may fill before it is reported.
@@ -104,3 +104,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     of_cluster = F.create_map(*(F.lit(x) for c, total in inertia.items() for x in (c, F.struct(F.lit(total).cast("long").alias("inertia"), F.sha2(F.lit(",".join(map(str, centres[c]))), 256).alias("sha256")))))
     own = of_cluster[F.col("cluster")]
     return found.select("*", own["inertia"].alias("cluster_inertia"), F.lit(sum(inertia.values())).cast("long").alias("inertia"), own["sha256"].alias("centroid_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return web_text.main_text(_table(spark, folder, "pages"))
