@@ -58,11 +58,11 @@ def test_auto_join_coalesces_partitions(spark):
     assert dist["n_tasks"] < 4096 and dist["n_rows"] == tables.sales_txn(spark, data_dir("sf0.01")).count()
 
 
-def test_large_join_runs_report_tasks(spark):
-    runs = {r.strategy: r for r in enrichment.large_join_runs(spark, data_dir("sf0.01"))}
+def test_large_join_runs_report_partitions(spark):
+    runs = {r.run: r for r in enrichment.large_join_runs(spark, data_dir("sf0.01"))}
     assert {r.n_rows for r in runs.values()} == {tables.sales_txn(spark, data_dir("sf0.01")).count()}
-    assert runs["untuned"].n_tasks <= 200 and runs["sized"].n_tasks <= runs["untuned"].n_tasks
-    assert runs["auto"].n_tasks < runs["untuned"].n_tasks
+    assert runs["untuned"].n_partitions <= 200 and runs["sized"].n_partitions <= runs["untuned"].n_partitions
+    assert runs["auto"].n_partitions < runs["untuned"].n_partitions
 
 
 def _hot_rows_per_task(df, hot):

@@ -8,8 +8,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.conftest import multiset
-from tidemill.operators import merge
+from tidemill.operators import layout, merge
 from tidemill.operators.keysets import key_set
+from tidemill.session import work_dir
+from tidemill.sources.versioned import VersionedTable
 
 SCHEMA = "customer_id bigint, transaction_id bigint, order_id bigint, amount double"
 
@@ -145,3 +147,42 @@ def test_join_on_aliased_condition(spark):
     cond = "target.customer_id IN (1, 4) AND target.customer_id = source.customer_id"
     got = join_on_condition(target, source, cond).select("target.transaction_id", "source.transaction_id")
     assert sorted(tuple(r) for r in got.collect()) == [(10, 91), (11, 91)]
+
+
+PAIRS = ["customer_id", "transaction_id"]
+PAIR_TARGET = [(1, 10, 1, 1.0), (1, 10, 2, 2.0), (1, 11, 3, 3.0), (2, 10, 4, 4.0), (None, 10, 5, 5.0), (1, None, 6, 6.0), (None, None, 7, 7.0)]
+PAIR_SOURCE = [(1, 10, None, 9.0), (2, 11, 91, 9.1), (None, 10, 92, 9.2), (1, None, 93, 9.3), (None, None, 94, 9.4)]
+PAIR_RESULT = [(1, 10, None, 9.0)] * 2 + PAIR_TARGET[2:] + PAIR_SOURCE[1:]
+
+
+@pytest.mark.parametrize("limit", [merge.DEFAULT_BROADCAST_LIMIT, None])
+def test_composite_keys_match_if_all_columns_are_equal(spark, limit):
+    target, source = spark.createDataFrame(PAIR_TARGET, SCHEMA), spark.createDataFrame(PAIR_SOURCE, SCHEMA)
+    assert multiset(map(tuple, merge.upsert(target, source, PAIRS, limit).collect())) == multiset(PAIR_RESULT)
+    for cap in (10, 0):
+        keys = key_set(source, PAIRS, cap)
+        assert keys.is_listed == (cap > 0)
+        assert multiset(map(tuple, merge.pruned_upsert(target, source, keys, limit).collect())) == multiset(PAIR_RESULT)
+        assert {r.order_id for r in keys.keep(target).collect()} == {1, 2} and keys.drop(target).count() == 5
+
+
+@pytest.mark.parametrize("cap", [10, 0])
+def test_composite_keys_skip_files_by_every_column(spark, cap):
+    table = VersionedTable(spark, work_dir(spark, "composite"))
+    rows = [(c, t, 0, 0.0) for c in range(8) for t in (c * 10, c * 10 + 5)] + PAIR_TARGET[4:]
+    table.write(spark.createDataFrame(rows, SCHEMA).repartitionByRange(4, "customer_id"), stats_columns=PAIRS)
+    source = spark.createDataFrame([(1, 15, 1, 9.0), (6, 15, 2, 9.1), (None, 5, 3, 9.2)], SCHEMA)
+    found = layout.files_for_keys(table, key_set(source, PAIRS, cap))
+    assert found.count() <= 2
+    result = layout.low_shuffle_upsert(table, source, key_set(source, PAIRS, cap))
+    assert result.files_rewritten == 1
+    want = [r for r in rows if r[:2] != (1, 15)] + [(1, 15, 1, 9.0), (6, 15, 2, 9.1), (None, 5, 3, 9.2)]
+    assert multiset(map(tuple, table.read().collect())) == multiset(want)
+
+
+def test_composite_conflicts_are_found(spark):
+    target = spark.createDataFrame(PAIR_TARGET, SCHEMA)
+    raw = spark.createDataFrame([(1, 10, 1, 1.0), (1, 10, 2, 1.0), (2, 10, 3, 1.0), (None, 10, 4, 1.0), (None, 10, 5, 1.0), (7, 7, 1, 1.0), (7, 7, 2, 1.0)], SCHEMA)
+    assert [tuple(r) for r in merge.merge_conflicts(target, raw, PAIRS).collect()] == [(1, 10, 2, 2)]
+    with pytest.raises(merge.MergeConflictError, match="1/10"):
+        merge.check_no_conflicts(target, raw, PAIRS)

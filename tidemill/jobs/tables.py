@@ -8,9 +8,11 @@ result stays readable after the job returns.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.money import is_valid_amount
@@ -20,7 +22,7 @@ from tidemill.operators.keysets import key_set
 from tidemill.schemas import SALES_COLUMNS
 from tidemill.session import materialize, work_dir
 from tidemill.sources import tables
-from tidemill.sources.versioned import VersionedTable
+from tidemill.sources.versioned import FILE_COLUMN, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -532,3 +534,136 @@ def apply_all_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_sales(spark, data_dir)
     apply_batches(table, tables.sales_updates(spark, data_dir))
     return table.read()
+
+
+# -- corrections on a composite key ---------------------------------------------------------
+
+CORRECTIONS_FROM = dt.datetime(2026, 3, 1)
+
+CORRECTION_UPSERT_SQL = """
+WITH f AS (SELECT *, min(loaded_at) OVER (PARTITION BY transaction_id) AS first_at FROM sales_txn),
+t AS (SELECT * EXCLUDE (first_at) FROM f WHERE first_at < TIMESTAMP '2026-03-01' AND loaded_at = first_at),
+s AS (
+  SELECT * EXCLUDE (first_at) FROM f WHERE NOT (first_at < TIMESTAMP '2026-03-01' AND loaded_at = first_at)
+  QUALIFY row_number() OVER (PARTITION BY transaction_id, customer_id ORDER BY loaded_at DESC) = 1
+)
+SELECT t.transaction_id, t.customer_id,
+       CASE WHEN s.transaction_id IS NULL THEN t.order_id ELSE s.order_id END AS order_id,
+       CASE WHEN s.transaction_id IS NULL THEN t.amount ELSE s.amount END AS amount,
+       CASE WHEN s.transaction_id IS NULL THEN t.sold_at ELSE s.sold_at END AS sold_at,
+       CASE WHEN s.transaction_id IS NULL THEN t.loaded_at ELSE s.loaded_at END AS loaded_at
+FROM t LEFT JOIN s ON t.transaction_id = s.transaction_id AND t.customer_id = s.customer_id
+UNION ALL
+SELECT * FROM s WHERE NOT EXISTS (
+  SELECT 1 FROM t WHERE t.transaction_id = s.transaction_id AND t.customer_id = s.customer_id)
+"""
+
+
+def corrected_sales(
+    spark: SparkSession, sales: DataFrame, since: dt.datetime = CORRECTIONS_FROM, keys: Sequence[str] = ("transaction_id", KEY)
+) -> VersionedTable:
+    """A sales table with each transaction's first delivery as version 0 and all later records merged as version 1.
+
+    ``sales`` are landed records.  Transactions first landed from ``since`` on
+    and corrections form the batch, one row per distinct key, the latest; they
+    replace the rows whose key columns are all equal, and are inserted otherwise.
+    """
+    first_at = F.min("loaded_at").over(Window.partitionBy("transaction_id"))
+    is_first = (F.col("first_at") < F.lit(since).cast("timestamp_ntz")) & (F.col("loaded_at") == F.col("first_at"))
+    # Both halves come from one computation of the split.
+    split = materialize(sales.withColumn("first_at", first_at).withColumn("is_first", is_first).drop("first_at"))
+    table = new_table(spark, "sales_corrected")
+    table.write(split.where("is_first").drop("is_first"), stats_columns=list(keys))
+    layout.cluster(table, [keys[0]], tiebreak=None)
+    later = split.where(~F.col("is_first")).drop("is_first")
+    batch = materialize(cleaning.keep_greatest(later, keys, ["loaded_at"], ties_identical=True))
+    result = layout.low_shuffle_upsert(table, batch, key_set(batch, keys), parameters={"since": since.isoformat()})
+    log.info("corrected_sales: %d files rewritten, %d kept", result.files_rewritten, result.files_kept)
+    return table
+
+
+def correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table after corrections and new sales are merged on transaction and customer."""
+    return corrected_sales(spark, tables.sales_txn(spark, data_dir)).read()
+
+
+# -- erasure --------------------------------------------------------------------------------
+
+ERASE_DROPPED_CUSTOMERS_SQL = """
+SELECT * FROM sales_txn s
+WHERE customer_id IS NULL OR customer_id = -1 OR EXISTS (SELECT 1 FROM cust_dim d WHERE d.customer_id = s.customer_id)
+"""
+UNKNOWN_CUSTOMER = -1
+
+
+def erase_customers_not_in(table: VersionedTable, customers: DataFrame) -> layout.ErasureResult:
+    """Erase every sale of a customer without a row in ``customers``, from all versions and data files.
+
+    Rows that name no customer (NULL or -1) stay.
+    """
+    known = materialize(customers.select(KEY).distinct().withColumn("known", F.lit(True)))
+    known = merge.Broadcast(known, merge.DEFAULT_BROADCAST_LIMIT)(known)
+
+    def marked(df: DataFrame) -> DataFrame:
+        return df.join(known, KEY, "left").withColumn("erased", F.col("known").isNull() & F.coalesce(F.col(KEY) != UNKNOWN_CUSTOMER, F.lit(False)))
+
+    return layout.erase_rows(table, marked, [KEY])
+
+
+def erase_dropped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored, clustered sales table after customers that the dimension has dropped are erased from it."""
+    table = stored_sales(spark, data_dir)
+    layout.cluster(table, [KEY])
+    result = erase_customers_not_in(table, tables.cust_dim(spark, data_dir))
+    log.info("erase_dropped_customers: %s", result)
+    return table.read()
+
+
+# -- what merges and rewrites do to files ---------------------------------------------------
+
+def file_changes(table: VersionedTable, version: int) -> tuple[int, int, int]:
+    """Files that a version added, removed and reused, by comparing its file list with that of the version before."""
+    now, before = (table.files(v).select(FILE_COLUMN) for v in (version, version - 1))
+    both = now.withColumn("now", F.lit(1)).join(before.withColumn("before", F.lit(1)), FILE_COLUMN, "full_outer")
+    row = both.agg(F.count_if(F.col("before").isNull()), F.count_if(F.col("now").isNull()), F.count_if(F.col("now") == F.col("before"))).first()
+    return tuple(int(n) for n in row)
+
+
+def merge_file_report(spark: SparkSession, data_dir: str, n_files: int | None = None) -> DataFrame:
+    """Per merged change batch: the files its version added, removed and reused, and the table's rows after it."""
+    table = stored_sales(spark, data_dir)
+    layout.cluster(table, [KEY], n_files=n_files or _cluster_files(spark))
+    first = table.latest_version() + 1
+    batches = apply_batches(table, tables.sales_updates(spark, data_dir))
+    rows = {e.version: e.n_rows for e in table.entries()}
+    report = [(b, v, *file_changes(table, v), rows[v]) for v, b in enumerate(batches, first)]
+    return spark.createDataFrame(report, "batch_id bigint, version bigint, n_files_added bigint, n_files_removed bigint, n_files_reused bigint, n_rows bigint")
+
+
+def _cluster_files(spark: SparkSession) -> int:
+    """Files to cluster a table into that is too small for several of the target size: one a core, and some to skip."""
+    return max(CLUSTER_FILES, spark.sparkContext.defaultParallelism)
+
+
+def rewrite_metrics(spark: SparkSession, data_dir: str, small_files: int = 64) -> DataFrame:
+    """What compacting a table of many small files, then clustering it by customer, does to its files."""
+    table = new_table(spark, "sales_small_files")
+    table.write(tables.sales_txn(spark, data_dir).repartition(small_files))
+    rows = []
+    for operation, rewrite in (("compact", lambda: layout.compact(table)), ("cluster", lambda: layout.cluster(table, [KEY]))):
+        before = table.latest_version()
+        rows.append((operation, *layout.rewrite_figures(table, before, rewrite())))
+    return spark.createDataFrame(
+        rows, "operation string, n_files_before bigint, n_files_removed bigint, n_files_added bigint, bytes_removed bigint, bytes_added bigint, n_rows bigint"
+    )
+
+
+# -- the same merge with and without clustering ---------------------------------------------
+
+def stored_and_merged(target: DataFrame, batch: DataFrame, clustered: bool, n_files: int | None = None) -> tuple[VersionedTable, layout.UpsertResult]:
+    """``target`` stored at a 64 MiB file size, clustered or not, with ``batch`` merged into it as one new version."""
+    table, n_files = new_table(target.sparkSession, "merge_target"), n_files or _cluster_files(target.sparkSession)
+    table.write(target.repartition(n_files), properties={layout.TARGET_FILE_SIZE_PROPERTY: str(64 * MIB)})
+    if clustered:
+        layout.cluster(table, [KEY], n_files=n_files)
+    return table, layout.low_shuffle_upsert(table, batch, key_set(batch, KEY))

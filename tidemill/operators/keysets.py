@@ -8,6 +8,7 @@ size ever passes through the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,11 +22,20 @@ DEFAULT_KEY_CAP = 1_000
 
 @dataclass(frozen=True)
 class KeySet:
-    """Distinct non-null keys of a batch, held as a value list when small."""
+    """Distinct keys of a batch without a NULL, held as a value list when small.
+
+    ``key`` is the first key column.  The values of a key of several columns
+    are tuples; ``rest`` names its other columns.
+    """
 
     key: str
     frame: DataFrame
     values: list | None
+    rest: tuple[str, ...] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.key, *self.rest]
 
     @property
     def is_listed(self) -> bool:
@@ -33,28 +43,37 @@ class KeySet:
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` whose key is in the set; NULL never matches."""
-        if self.values is not None:
+        if self.values is not None and not self.rest:
             return df.where(F.col(self.key).isin(self.values))
-        return df.join(self.frame, self.key, "left_semi").select(*df.columns)
+        if self.values is not None:
+            # The list on the first column reaches the scan; the join decides on whole keys.
+            df = df.where(F.col(self.key).isin(sorted({v[0] for v in self.values})))
+        wanted = self.frame if self.values is None else F.broadcast(self.frame)
+        return df.join(wanted, self.columns, "left_semi").select(*df.columns)
 
     def drop(self, df: DataFrame) -> DataFrame:
-        """Rows of ``df`` whose key is NULL or outside the set."""
-        if self.values is not None:
+        """Rows of ``df`` whose key holds a NULL or is outside the set."""
+        if self.values is not None and not self.rest:
             return df.where(F.col(self.key).isNull() | ~F.col(self.key).isin(self.values))
-        return df.join(self.frame, self.key, "left_anti").select(*df.columns)
+        return df.join(self.frame, self.columns, "left_anti").select(*df.columns)
 
 
-def batch_keys(batch: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Distinct non-null keys of a batch, in the key's own type."""
-    return batch.select(key).where(F.col(key).isNotNull()).distinct()
+def batch_keys(batch: DataFrame, key: str | Sequence[str] = "customer_id") -> DataFrame:
+    """Distinct keys of a batch in their own types, without those that hold a NULL."""
+    columns = [key] if isinstance(key, str) else list(key)
+    keys = batch.select(*columns)
+    for c in columns:
+        keys = keys.where(F.col(c).isNotNull())
+    return keys.distinct()
 
 
-def key_set(batch: DataFrame, key: str = "customer_id", cap: int = DEFAULT_KEY_CAP) -> KeySet:
+def key_set(batch: DataFrame, key: str | Sequence[str] = "customer_id", cap: int = DEFAULT_KEY_CAP) -> KeySet:
     """The batch's key set; collects the values only when there are at most ``cap``."""
     frame = batch_keys(batch, key)
+    first, *rest = frame.columns
     sample = frame.limit(cap + 1).collect()
-    values = [r[0] for r in sample] if len(sample) <= cap else None
-    return KeySet(key, frame, values)
+    values = [tuple(r) if rest else r[0] for r in sample] if len(sample) <= cap else None
+    return KeySet(first, frame, values, tuple(rest))
 
 
 def filter_in_keys(df: DataFrame, batch: DataFrame, key: str = "customer_id", cap: int = DEFAULT_KEY_CAP) -> DataFrame:

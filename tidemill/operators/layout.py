@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -165,19 +167,30 @@ def _files_for_many_keys(stats: DataFrame, keys: KeySet, lo: F.Column, hi: F.Col
 
 
 def files_for_keys(table: VersionedTable, keys: KeySet, version: int | None = None) -> DataFrame:
-    """Statistics rows of the files whose key range can hold one of the keys.
+    """Statistics rows of the files whose key ranges can hold one of the keys, by every key column with statistics.
 
     Files are chosen per key, not by the keys' overall range, so one far-off
     key does not select every file; small and large key sets choose alike.
     """
     stats = table.files(version)
-    lo, hi = F.col(f"min_{keys.key}"), F.col(f"max_{keys.key}")
+    ranged = [c for c in keys.columns if f"min_{c}" in stats.columns]
+    if not ranged:
+        return stats
     if keys.values is None:
-        return _files_for_many_keys(stats, keys, lo, hi)
+        for c in ranged:
+            own = KeySet(c, keys.frame.select(c).distinct(), None)
+            stats = _files_for_many_keys(stats, own, F.col(f"min_{c}"), F.col(f"max_{c}"))
+        return stats
     if not keys.values:
         return stats.where(F.lit(False))
-    wanted = F.array(*[F.lit(v) for v in sorted(keys.values)])
-    return stats.where(F.exists(wanted, lambda k: (k >= lo) & (k <= hi)))
+    if not keys.rest:
+        return stats.where(F.exists(F.lit(keys.values), lambda k: k.between(F.col(f"min_{keys.key}"), F.col(f"max_{keys.key}"))))
+    wanted = {c: F.lit([v[i] for v in keys.values]) for i, c in enumerate(keys.columns)}
+
+    def in_ranges(i: F.Column) -> F.Column:
+        return reduce(and_, (F.get(wanted[c], i).between(F.col(f"min_{c}"), F.col(f"max_{c}")) for c in ranged))
+
+    return stats.where(F.exists(F.sequence(F.lit(0), F.lit(len(keys.values) - 1)), in_ranges))
 
 
 @dataclass(frozen=True)
@@ -216,10 +229,16 @@ def touched_files(table: VersionedTable, keys: KeySet) -> list[str]:
     candidates = [r[FILE_COLUMN] for r in files_for_keys(table, keys).select(FILE_COLUMN).collect()]
     if not candidates:
         return []
-    scan = table.read_files(candidates).select(keys.key, file_path().alias(FILE_COLUMN))
+    scan = table.read_files(candidates).select(*keys.columns, file_path().alias(FILE_COLUMN))
     return [r[FILE_COLUMN] for r in keys.keep(scan).select(FILE_COLUMN).distinct().collect()]
 
 
+def _files_besides(table: VersionedTable, paths: Sequence[str]) -> DataFrame:
+    """Statistics rows of the latest version's files without those at ``paths``."""
+    gone = table.spark.createDataFrame([(p,) for p in paths], f"{FILE_COLUMN} string")
+    return table.files().join(F.broadcast(gone), FILE_COLUMN, "left_anti")
+
+
 def low_shuffle_upsert(
     table: VersionedTable,
     source: DataFrame,
@@ -235,7 +254,7 @@ def low_shuffle_upsert(
     passed through a broadcast left join with the batch, which keeps each
     task's row order; unmatched batch rows are written alongside them.
     """
-    key = keys.key
+    key = keys.columns
     previous = table.latest_entry()
     touched = touched_files(table, keys)
     touched_rows = table.read_files(touched)
@@ -243,18 +262,69 @@ def low_shuffle_upsert(
     rewritten = merge.apply_updates(touched_rows, source, key, decision)
     inserted = merge.insert_unmatched(touched_rows, source, key, decision)
     new = table.write_files(rewritten.unionByName(inserted), max_records_per_file=_sizing(table, None)[1])
-    kept = table.files().where(~F.col(FILE_COLUMN).isin(touched))
     version = table.commit(
-        operation, new, table.schema(), list(previous.stats_columns or []), kept_files=kept,
-        files_removed=len(touched), properties=table.properties(), parameters=parameters,
+        operation, new, table.schema(), list(previous.stats_columns or []), kept_files=_files_besides(table, touched),
+        files_removed=touched, properties=table.properties(), parameters=parameters,
     )
     return UpsertResult(version, len(touched), int(previous.n_files) - len(touched))
 
 
+def rewrite_figures(table: VersionedTable, before: int, after: int) -> tuple[int, int, int, int, int, int]:
+    """What version ``after`` did to the files of ``before``: how many there were, were removed and added, bytes removed and added, rows now."""
+    old, new = (table.files(v).select(FILE_COLUMN, F.col("file_size").alias(size)) for v, size in ((before, "old"), (after, "new")))
+    gone, added = F.col("new").isNull(), F.col("old").isNull()
+    row = old.join(new, FILE_COLUMN, "full_outer").agg(
+        F.count("old"), F.count_if(gone), F.count_if(added), F.sum(F.when(gone, F.col("old")).otherwise(0)), F.sum(F.when(added, F.col("new")).otherwise(0))
+    ).first()
+    n_rows = next(e.n_rows for e in table.entries() if e.version == after)
+    return *(int(n or 0) for n in row), n_rows
+
+
+@dataclass(frozen=True)
+class ErasureResult:
+    """What an erasure did: rows erased from the latest version, files deleted, versions that can't be read any more."""
+
+    rows_erased: int
+    files_deleted: int
+    versions_damaged: list[int]
+
+
+def erase_rows(table: VersionedTable, marked: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> ErasureResult:
+    """Delete rows for good: from the latest version and from every data file of the table.
+
+    ``marked`` adds a boolean column ``erased`` to a DataFrame that has
+    ``columns``.  The latest version's files with such rows are rewritten
+    without them, as one new version; then all files with such rows are deleted,
+    those of earlier versions and of stopped jobs included.  Versions that lose
+    a file are marked first and can't be read from then on.  With nothing to
+    erase the table stays as it is.  A run stopped half-way is finished by the next.
+    """
+    if table.latest_version() is None:
+        return ErasureResult(0, 0, [])
+    found = marked(table.all_data(columns)).where("erased").groupBy(FILE_COLUMN).agg(F.count(F.lit(1)).alias("n"))
+    rows = {r[FILE_COLUMN]: r.n for r in found.collect()}
+    if not rows:
+        return ErasureResult(0, 0, [])
+    holding = F.broadcast(table.spark.createDataFrame([(p,) for p in rows], f"{FILE_COLUMN} string"))
+    touched = [r[FILE_COLUMN] for r in table.files().join(holding, FILE_COLUMN, "left_semi").select(FILE_COLUMN).collect()]
+    erased = sum(rows[p] for p in touched)
+    if touched:
+        previous = table.latest_entry()
+        rest = marked(table.read_files(touched)).where(~F.col("erased")).select(*table.schema().names)
+        new = table.write_files(rest, max_records_per_file=_sizing(table, None)[1])
+        table.commit(
+            "DELETE", new, table.schema(), list(previous.stats_columns or []), kept_files=_files_besides(table, touched),
+            files_removed=touched, properties=table.properties(), parameters={"rows_erased": str(erased)},
+        )
+    damaged = [r.version for r in table.files_of_versions().join(holding, FILE_COLUMN, "left_semi").select("version").distinct().collect()]
+    table.delete_files(list(rows), damaged)
+    return ErasureResult(erased, len(rows), sorted(damaged))
+
+
 def upsert_table(
     table: VersionedTable,
     source: DataFrame,
-    key: str = "customer_id",
+    key: merge.Key = "customer_id",
     limit_bytes: int | None = merge.DEFAULT_BROADCAST_LIMIT,
     operation: str = "MERGE",
     parameters: dict[str, str] | None = None,
@@ -272,7 +342,7 @@ def upsert_table(
 def merge_raw_batch(
     table: VersionedTable,
     raw_batch: DataFrame,
-    key: str = "customer_id",
+    key: merge.Key = "customer_id",
     limit_bytes: int | None = merge.DEFAULT_BROADCAST_LIMIT,
 ) -> UpsertResult:
     """Merge a raw batch as delivered: exact repeats collapse, conflicting rows fail the merge.
@@ -283,6 +353,6 @@ def merge_raw_batch(
     """
     columns = table.schema().names
     batch = raw_batch.select(*columns).dropDuplicates()
-    merge.check_no_conflicts(table.read().select(key), batch.select(*columns), key)
+    merge.check_no_conflicts(table.read().select(*merge.key_columns(key)), batch.select(*columns), key)
     batch = materialize(batch)
     return low_shuffle_upsert(table, batch, key_set(batch, key), limit_bytes)

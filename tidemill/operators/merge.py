@@ -6,6 +6,8 @@
 * Batch rows whose key matches no target row are inserted; a NULL key never
   matches, so such rows are inserted and NULL-key target rows stay.
 * Two batch rows for one matched key are a conflict and the merge fails.
+* A key is one column or several; a composite key matches if all its columns
+  are equal, so a NULL in any of them matches nothing.
 
 The batch is small next to the target.  When its size is within a checked
 limit it is broadcast, so the target streams through a hash join without
@@ -16,8 +18,10 @@ shuffled and adaptive execution splits skewed partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.joins import fits_broadcast
@@ -28,6 +32,19 @@ DEFAULT_BROADCAST_LIMIT = 200 * MIB
 _MATCHED = "__matched"
 
 
+Key = str | Sequence[str]
+
+
+def key_columns(key: Key) -> list[str]:
+    """The columns of a key given by one name or several."""
+    return [key] if isinstance(key, str) else list(key)
+
+
+def has_key(key: Key) -> Column:
+    """True for rows that can match: no column of the key is NULL."""
+    return reduce(and_, (F.col(c).isNotNull() for c in key_columns(key)))
+
+
 class MergeConflictError(ValueError):
     """Several batch rows would update the same target rows."""
 
@@ -51,74 +68,77 @@ def _decide(source: DataFrame, limit_bytes: int | None | Broadcast) -> Broadcast
     return limit_bytes if isinstance(limit_bytes, Broadcast) else Broadcast(source, limit_bytes)
 
 
-def merge_conflicts(target: DataFrame, raw_source: DataFrame, key: str = "customer_id") -> DataFrame:
+def merge_conflicts(target: DataFrame, raw_source: DataFrame, key: Key = "customer_id") -> DataFrame:
     """Keys for which two or more distinct batch rows would update existing target rows.
 
     One row per such non-null key: ``n_source_rows`` distinct batch rows and
     ``n_target_rows`` target rows.  Exact repeats count once, and keys that
     match no target row are not conflicts (each such row is simply inserted).
     """
+    keys = key_columns(key)
     multi = (
         raw_source.dropDuplicates()
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
+        .where(has_key(keys))
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n_source_rows"))
         .where(F.col("n_source_rows") >= 2)
     )
+    wanted = multi.select(*keys)
     target_counts = (
-        target.select(key)
-        .join(F.broadcast(multi.select(key)), key, "left_semi")
-        .groupBy(key)
+        target.select(*keys)
+        .join(_decide(wanted, DEFAULT_BROADCAST_LIMIT)(wanted), keys, "left_semi")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n_target_rows"))
     )
-    return multi.join(target_counts, key, "inner").select(key, "n_source_rows", "n_target_rows")
+    return multi.join(target_counts, keys, "inner").select(*keys, "n_source_rows", "n_target_rows")
 
 
-def check_no_conflicts(target: DataFrame, raw_source: DataFrame, key: str = "customer_id") -> None:
+def check_no_conflicts(target: DataFrame, raw_source: DataFrame, key: Key = "customer_id") -> None:
     """Raise ``MergeConflictError`` when ``merge_conflicts`` is not empty."""
     found = merge_conflicts(target, raw_source, key).limit(5).collect()
     if found:
-        keys = ", ".join(str(r[key]) for r in found)
+        keys = ", ".join("/".join(str(r[c]) for c in key_columns(key)) for r in found)
         raise MergeConflictError(f"several batch rows match the same target rows for {key} in ({keys}, ...)")
 
 
-def matched_keys(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def matched_keys(target: DataFrame, source: DataFrame, key: Key = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Distinct batch keys present in the target: a semi join on the batch keys, then a distinct."""
-    keys = source.select(key).where(F.col(key).isNotNull()).distinct()
-    return target.select(key).join(_decide(source, limit_bytes)(keys), key, "left_semi").distinct()
+    keys = key_columns(key)
+    wanted = source.select(*keys).where(has_key(keys)).distinct()
+    return target.select(*keys).join(_decide(source, limit_bytes)(wanted), keys, "left_semi").distinct()
 
 
-def update_matched(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def update_matched(target: DataFrame, source: DataFrame, key: Key = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """The update half: for every target row whose key matches, the batch row's values.
 
     Only the target's key column is read; each match yields the whole batch
     row, NULLs included.
     """
-    src = _aligned(source, target.columns)
-    return target.select(key).join(_decide(source, limit_bytes)(src), key, "inner").select(*target.columns)
+    keys, src = key_columns(key), _aligned(source, target.columns)
+    return target.select(*keys).join(_decide(source, limit_bytes)(src), keys, "inner").select(*target.columns)
 
 
-def insert_unmatched(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def insert_unmatched(target: DataFrame, source: DataFrame, key: Key = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """The insert half: batch rows whose key is NULL or matches no target row."""
     src = _aligned(source, target.columns)
-    return src.join(matched_keys(target, src, key, limit_bytes), key, "left_anti").select(*target.columns)
+    return src.join(matched_keys(target, src, key, limit_bytes), key_columns(key), "left_anti").select(*target.columns)
 
 
-def apply_updates(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def apply_updates(target: DataFrame, source: DataFrame, key: Key = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Every target row, with matched rows replaced by their batch row; row order per task is kept."""
-    src = _aligned(source, target.columns)
-    others = [c for c in target.columns if c != key]
-    right = src.select(key, *[F.col(c).alias(f"__src_{c}") for c in others], F.lit(True).alias(_MATCHED))
-    joined = target.join(_decide(source, limit_bytes)(right), key, "left")
+    keys, src = key_columns(key), _aligned(source, target.columns)
+    others = [c for c in target.columns if c not in keys]
+    right = src.select(*keys, *[F.col(c).alias(f"__src_{c}") for c in others], F.lit(True).alias(_MATCHED))
+    joined = target.join(_decide(source, limit_bytes)(right), keys, "left")
     return joined.select(
         *[
-            F.col(key) if c == key else F.when(F.col(_MATCHED), F.col(f"__src_{c}")).otherwise(F.col(c)).alias(c)
+            F.col(c) if c in keys else F.when(F.col(_MATCHED), F.col(f"__src_{c}")).otherwise(F.col(c)).alias(c)
             for c in target.columns
         ]
     )
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: Key = "customer_id", limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """The target after merging a batch with one row per key: updated rows plus inserted rows.
 
     The batch should be materialized (checkpointed or written) by the caller,
@@ -129,16 +149,13 @@ def upsert(target: DataFrame, source: DataFrame, key: str = "customer_id", limit
 
 
 def pruned_upsert(target: DataFrame, source: DataFrame, keys: KeySet, limit_bytes: int | None | Broadcast = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """``upsert`` that reads the target for matching only where its key is among the batch keys.
+    """``upsert`` that looks for unmatched batch rows only where the target's key is among the batch keys.
 
-    The key restriction is a typed ``IN`` list pushed into the scan (or a
-    semi join for large key sets); target rows outside it pass through
-    untouched; the batch is broadcast when within ``limit_bytes``.
+    The target is read in full once, through the join that updates it.  The
+    second read takes the key columns only, restricted by a typed ``IN`` list
+    pushed into the scan (or a semi join for large key sets).
     """
-    key = keys.key
-    candidates = keys.keep(target)
-    untouched = keys.drop(target)
     decision = _decide(source, limit_bytes)
-    updated = apply_updates(candidates, source, key, decision)
-    inserted = insert_unmatched(candidates, source, key, decision)
-    return untouched.unionByName(updated).unionByName(inserted)
+    candidates = keys.keep(target.select(*keys.columns))
+    inserted = _aligned(source, target.columns).join(candidates.distinct(), keys.columns, "left_anti").select(*target.columns)
+    return apply_updates(target, source, keys.columns, decision).unionByName(inserted)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -43,6 +44,45 @@ def task_distribution(df: DataFrame) -> dict[str, int]:
     return {"n_tasks": len(counts), "n_rows": int(sum(counts)), "max_rows": int(max(counts, default=0))}
 
 
+@dataclass(frozen=True)
+class MeasuredRun:
+    """Figures of one full computation: its rows, the partitions of its last stage, bytes written to shuffle and spilled by sorts."""
+
+    n_rows: int
+    n_partitions: int
+    shuffle_bytes: int
+    spill_bytes: int
+
+
+def measured_run(df: DataFrame) -> MeasuredRun:
+    """Compute every row and column of ``df``, keep nothing, and read the figures that Spark's operators counted.
+
+    They are the metrics of the plan as it ran, adaptive changes included.  A
+    DataFrame keeps the plan it ran with, so pass a new one for every run.
+    """
+    execution = df._jdf.queryExecution()
+    rows = execution.toRdd()
+    n_rows, n_partitions = rows.count(), rows.getNumPartitions()
+    totals = {"shuffleBytesWritten": 0, "spillSize": 0}
+    seen, todo = set(), [execution.executedPlan()]
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        elif not kind.startswith("Reused") and node.id() not in seen:
+            seen.add(node.id())
+            for name in totals:
+                metric = node.metrics().get(name)
+                if metric.isDefined():
+                    totals[name] += max(0, metric.get().value())
+            children = node.children()
+            todo += [children.apply(i) for i in range(children.size())]
+    return MeasuredRun(int(n_rows), int(n_partitions), *totals.values())
+
+
 def rows_per_key_max(df: DataFrame, key: str) -> int:
     """Rows of the most frequent key value: the floor on a task's rows without a skew split."""
     row = df.groupBy(key).count().agg(F.max("count")).first()

@@ -9,6 +9,8 @@ written by Spark:
 * ``_files/version=<n>/<id>/`` - one row per data file of version ``n``: path,
   row count, byte size and, per statistics column, minimum, maximum and null
   count.  It is both the version's file list and the index used to skip files.
+* ``_damaged/version=<n>/`` - one row for each version that lost data files to an
+  erasure; reading such a version is an error.
 * ``_history/version=<n>/`` - one row per version: operation, row and file
   counts, files added and removed, schema, properties and parameters.  It is
   written last and is the commit: a job stopped before it leaves the previous
@@ -23,8 +25,9 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +37,10 @@ class VersionNotFoundError(ValueError):
     """The requested version of a table does not exist."""
 
 
+class VersionDamagedError(ValueError):
+    """The requested version of a table has lost data files, so it can't be read in full."""
+
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("operation", T.StringType()),
@@ -47,6 +54,9 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("stats_columns", T.ArrayType(T.StringType())),
         T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
         T.StructField("parameters", T.MapType(T.StringType(), T.StringType())),
+        # Data folders whose files are all in the version, and whether it has others, too.
+        T.StructField("whole_folders", T.ArrayType(T.StringType())),
+        T.StructField("has_loose_files", T.BooleanType()),
     ]
 )
 
@@ -91,6 +101,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._entries: list[Row] | None = None
+        self._damaged: set[int] | None = None
+        self._written: list[str] = []  # data folders made by this object
 
     # -- metadata -----------------------------------------------------------------
     #
@@ -99,15 +111,21 @@ class VersionedTable:
 
     def refresh(self) -> None:
         """Forget the cached history; the next metadata call rereads it."""
-        self._entries = None
+        self._entries = self._damaged = None
+
+    def _file_system(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The file system that holds ``path``, and the path in its terms."""
+        own = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return own.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), own
+
+    def _exists(self, path: str) -> bool:
+        files, own = self._file_system(path)
+        return files.exists(own)
 
     def _history_entries(self) -> list[Row]:
         if self._entries is None:
-            try:
-                df = self.spark.read.schema(_HISTORY_WITH_VERSION).parquet(f"{self.path}/_history")
-                rows = df.collect()
-            except AnalysisException:
-                rows = []
+            history = f"{self.path}/_history"
+            rows = self.spark.read.schema(_HISTORY_WITH_VERSION).parquet(history).collect() if self._exists(history) else []
             self._entries = sorted(rows, key=lambda r: r.version, reverse=True)
         return self._entries
 
@@ -124,6 +142,14 @@ class VersionedTable:
         entries = self._history_entries()
         return int(entries[0].version) if entries else None
 
+    def damaged_versions(self) -> set[int]:
+        """Versions that have lost data files."""
+        if self._damaged is None:
+            marks = f"{self.path}/_damaged"
+            rows = self.spark.read.schema("version long, at timestamp_ntz").parquet(marks).collect() if self._exists(marks) else []
+            self._damaged = {r.version for r in rows}
+        return self._damaged
+
     def latest_entry(self) -> Row:
         """History row of the latest version."""
         return self._entry(None)
@@ -165,10 +191,20 @@ class VersionedTable:
     # -- reads --------------------------------------------------------------------
 
     def read(self, version: int | None = None, with_file_path: bool = False) -> DataFrame:
-        """Scan a version (the latest by default); an unknown version is an error."""
+        """Scan a version (the latest by default); an unknown or a damaged version is an error.
+
+        Folders whose files all belong to the version are read as such, so only
+        files from folders that it shares in part are listed one by one.
+        """
         entry = self._entry(version)
+        if entry.version in self.damaged_versions():
+            raise VersionDamagedError(f"version {entry.version} of the table at {self.path} has lost data files to an erasure")
         schema = T.StructType.fromJson(json.loads(entry.schema_json))
-        paths = [r[FILE_COLUMN] for r in self.spark.read.parquet(entry.files_path).select(FILE_COLUMN).collect()]
+        paths = list(entry.whole_folders or []) if entry.n_files else []
+        if entry.n_files and entry.has_loose_files is not False:
+            listed = self.spark.read.parquet(entry.files_path).select(FILE_COLUMN)
+            names = [_folder_name(f"{p}/") for p in paths]
+            paths += [r[FILE_COLUMN] for r in listed.where(~F.element_at(F.split(FILE_COLUMN, "/"), -2).isin(names)).collect()]
         if not paths:
             df = self.spark.createDataFrame([], schema)
             return df.withColumn(FILE_COLUMN, F.lit(None).cast("string")) if with_file_path else df
@@ -196,6 +232,7 @@ class VersionedTable:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         writer.parquet(folder)
+        self._written.append(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def commit(
@@ -205,17 +242,27 @@ class VersionedTable:
         schema: T.StructType,
         stats_columns: Sequence[str],
         kept_files: DataFrame | None = None,
-        files_removed: int = 0,
+        files_removed: int | Sequence[str] = 0,
         properties: Mapping[str, str] | None = None,
         parameters: Mapping[str, str] | None = None,
     ) -> int:
         """Record a new version made of kept files of the previous version and newly written data.
 
-        File statistics are written first, the history row last.
+        ``new_data`` is what ``write_files`` returned last.  With ``kept_files``,
+        ``files_removed`` lists the others of the previous version.  File
+        statistics are written first, the history row last.
         """
         previous = self.latest_version()
         version = 0 if previous is None else previous + 1
         stats_columns = list(stats_columns)
+        removed = [] if isinstance(files_removed, int) else list(files_removed)
+        whole, loose = [], False
+        if kept_files is not None and previous is not None:
+            before, touched = self._entry(previous), {_folder_name(p) for p in removed}
+            whole = [f for f in before.whole_folders or [] if _folder_name(f"{f}/") not in touched]
+            loose = before.has_loose_files is not False or len(whole) < len(before.whole_folders)
+        if new_data is not None:
+            whole.append(self._written[-1])
         parts = []
         if new_data is not None:
             parts.append(file_statistics(new_data, stats_columns).withColumn("is_new", F.lit(True)))
@@ -244,12 +291,14 @@ class VersionedTable:
             int(summary.n_rows),
             int(summary.n_files),
             int(summary.n_added),
-            int(files_removed),
+            files_removed if isinstance(files_removed, int) else len(removed),
             files_path,
             schema.json(),
             stats_columns,
             dict(properties or {}),
             {k: str(v) for k, v in (parameters or {}).items()},
+            whole,
+            loose,
         )
         record = self.spark.createDataFrame([entry], _HISTORY_WITH_VERSION).drop("version")
         record.coalesce(1).write.parquet(f"{self.path}/_history/version={version}")
@@ -291,6 +340,35 @@ class VersionedTable:
             properties=dict(entry.properties or {}), parameters=parameters,
         )
 
+    def files_of_versions(self) -> DataFrame:
+        """Every file that some version lists: version and file path."""
+        listed = [self.spark.read.parquet(e.files_path).select(F.lit(e.version).alias("version"), FILE_COLUMN) for e in self.entries()]
+        return reduce(DataFrame.union, listed)
+
+    def all_data(self, columns: Sequence[str]) -> DataFrame:
+        """The given columns of every data file in the table's folder, whatever versions it is in, with its path."""
+        schema = T.StructType([self.schema()[c] for c in columns])
+        return self.spark.read.schema(schema).parquet(f"{self.path}/data/*").select(*columns, file_path().alias(FILE_COLUMN))
+
+    def delete_files(self, paths: Sequence[str], damaged: Sequence[int]) -> None:
+        """Delete data files for good and mark the versions that lose them.
+
+        Only files that this object wrote can be deleted; any other is an error
+        before anything is changed.  The marks come first, so no reader takes
+        what is left of a version for the whole.
+        """
+        own = {_folder_name(f"{f}/") for f in self._written}
+        foreign = [p for p in paths if _folder_name(p) not in own]
+        if foreign:
+            raise PermissionError(f"{len(foreign)} files were not written by this job, such as {foreign[0]}")
+        for version in sorted(set(damaged) - self.damaged_versions()):
+            mark = self.spark.createDataFrame([(dt.datetime.now(),)], "at timestamp_ntz")
+            mark.coalesce(1).write.parquet(f"{self.path}/_damaged/version={version}")
+            self._damaged.add(version)
+        for p in paths:
+            files, own = self._file_system(p)
+            files.delete(own, False)
+
     def set_property(self, key: str, value: str) -> int:
         """Add a version that records a table property and changes no data."""
         entry = self._entry(None)
@@ -308,6 +386,11 @@ class VersionedTable:
         )
 
 
+def _folder_name(file: str) -> str:
+    """Name of the folder that a data file lies in; it is unique in the table."""
+    return file.rsplit("/", 2)[-2]
+
+
 def _stats_schema(stats_columns: Sequence[str]) -> T.StructType:
     fields = [
         T.StructField(FILE_COLUMN, T.StringType()),
