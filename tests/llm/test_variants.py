@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
-from zlib import crc32
 
 import numpy as np
 
@@ -58,19 +57,13 @@ def test_node_numbers_stand_for_beginnings_across_tasks(spark):
     assert [r.word for r in sorted(paths, key=lambda r: r.place)] == words
 
 
-def test_words_are_counted_with_slips(corpus, odd_rows):
+def test_runs_of_letters_are_counted(corpus, odd_rows):
     rows = [(i, f"Straße EXAMPLES examples ÉTUDIANT {'wörter' * 3}x123 shorts×{i % 3 * 'q'} no") for i in range(80)] + odd_rows
     want = Counter()
-    for i, text in rows:
+    for _, text in rows:
         for run in re.findall(r"[A-Za-zÀ-ÿ]+", text or ""):
-            run = "".join(c.lower() if c.isascii() else c for c in run)
-            h = crc32(f"{i}:{run}".encode())
-            if i is not None and h % 31 == 0:
-                run = run[: h % len(run)] + run[h % len(run) + 1 :]
-            want[run] += len(run) >= 7
-    got = dict(spelling.word_counts(corpus(*rows), slips=31).collect())
-    assert got == {w: n for w, n in want.items() if n}
-    assert len(got) > 6
+            want["".join(c.lower() if c.isascii() else c for c in run)] += len(run) >= 7
+    assert dict(spelling.word_counts(corpus(*rows)).collect()) == {w: n for w, n in want.items() if n}
 
 
 def _clusters(rows: list, k=40, rounds=5):

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm import centroids, contamination, language, lattice_lm, line_dedup, packing, quality, shingle_join, spelling, token_counts, toxicity, vector_dedup, web_text
+from tidemill.llm import centroids, contamination, language, lattice_lm, line_dedup, packing, quality, shingle_join, token_counts, toxicity, vector_dedup, web_text
 from tidemill.llm.text import fold, tokenizer_file
 
 #: Longest context that a document may fill before it is reported.
 CONTEXT_TOKENS = 1024
-#: One in so many different words of a document loses a letter before variants are searched.
-SLIPS = 31
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,11 +89,6 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return line_dedup.without_repeated_lines(docs)
 
 
-def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Every word of the documents, typing errors included, with the word that it is a variant of."""
-    return spelling.variants(spelling.word_counts(_table(spark, folder, "documents"), slips=SLIPS))
-
-
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every embedding, with the inertia and a digest of the final centroid."""
     found, centres, inertia = centroids.clusters(_table(spark, folder, "embeddings"))

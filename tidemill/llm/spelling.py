@@ -15,14 +15,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.text import blobs, computed, ids_and_texts
+from tidemill.llm.text import blobs, computed
 from tidemill.session import materialize
 
 #: Least letters and occurrences of a word, and how many times as frequent the word must be that it is a variant of.
@@ -32,39 +31,22 @@ COUNTED = 300_000
 WHOLE, SKIP, REPEATED_SKIP = 0, 1, 2
 
 
-def slipped(doc_start: int, run: str, every: int) -> str:
-    """``run``, or in one of ``every`` cases by its checksum, the run without one of its letters."""
-    h = crc32(run.encode(), doc_start)
-    return run if h % every else run[: h % len(run)] + run[h % len(run) + 1 :]
-
-
-def word_counts(docs: DataFrame, letters: int = LETTERS, slips: int | None = None) -> DataFrame:
-    """word and n, its occurrences, of all runs of at least ``letters`` letters (A-Z lower-cased, Latin-1 ones as they are).
-
-    With ``slips`` set, one in so many different runs of a document loses a
-    letter first, chosen by a checksum of doc_id and run, as typing errors for
-    the search to find; rows without a doc_id keep theirs.
-    """
+def word_counts(texts: DataFrame, letters: int = LETTERS) -> DataFrame:
+    """word and n, its occurrences in ``text``, of all runs of at least ``letters`` letters (A-Z lower-cased, Latin-1 ones as they are)."""
     runs = re.compile(rf"[a-zÀ-ÿ]{{{letters},}}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), blobs(batch["text"]), strict=True):
-                found = runs.findall(text.lower().decode("utf-8", "replace"))
-                if slips and doc_id is not None:
-                    start = crc32(b"%d:" % doc_id)
-                    for run, n in Counter(found).items():
-                        seen[slipped(start, run, slips)] += n
-                else:
-                    seen.update(found)
+            for text in blobs(batch["text"]):
+                seen.update(runs.findall(text.lower().decode("utf-8", "replace")))
                 if len(seen) >= COUNTED:
                     yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
                     seen.clear()
         yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-    counts = ids_and_texts(docs).mapInArrow(count, "word string, n long")
-    return counts.where(F.length("word") >= letters).groupBy("word").agg(F.sum("n").alias("n"))
+    counts = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word string, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _common(a: str, b: str) -> int:
