@@ -24,7 +24,7 @@ def test_shuffle_and_spill_are_what_the_operators_counted(spark):
     spilling = isolated_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
     spilling.conf.set("spark.sql.sortMergeJoinExec.buffer.spill.threshold", 1000)
     spilling.conf.set("spark.sql.sortMergeJoinExec.buffer.in.memory.threshold", 100)
-    same = spilling.range(20_000).withColumn("k", F.col("id") * 0)
+    same = spilling.range(20_000).withColumn("k", F.xxhash64("id") % 1)
     joined = same.where("id < 2").hint("merge").join(same.withColumnRenamed("id", "other"), "k")
     assert inspect.measured_run(joined).spill_bytes > 0
 

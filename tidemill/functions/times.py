@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock time as a column; ``lit`` alone makes it an instant, which the session zone then shifts."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def ntz_micros(ts: Column) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp, whatever the session zone.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.money import is_valid_amount
+from tidemill.functions.times import ntz_literal
 from tidemill.jobs.reports import batch_rows
 from tidemill.operators import cleaning, layout, merge
 from tidemill.operators.keysets import key_set
@@ -569,7 +570,7 @@ def corrected_sales(
     replace the rows whose key columns are all equal, and are inserted otherwise.
     """
     first_at = F.min("loaded_at").over(Window.partitionBy("transaction_id"))
-    is_first = (F.col("first_at") < F.lit(since).cast("timestamp_ntz")) & (F.col("loaded_at") == F.col("first_at"))
+    is_first = (F.col("first_at") < ntz_literal(since)) & (F.col("loaded_at") == F.col("first_at"))
     # Both halves come from one computation of the split.
     split = materialize(sales.withColumn("first_at", first_at).withColumn("is_first", is_first).drop("first_at"))
     table = new_table(spark, "sales_corrected")
