@@ -125,7 +125,8 @@ def fitted_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return fit([], [], 0.0)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     texts = ids_and_texts(docs)
-    positive = texts.join(known.where((F.col("label") == 1) & (place < POSITIVES / toxic)), "doc_id", "left_semi")
+    # About POSITIVES ids at most, so they go to the texts and no text is shuffled.
+    positive = texts.join(F.broadcast(known.where((F.col("label") == 1) & (place < POSITIVES / toxic)).select("doc_id")), "doc_id", "left_semi")
     other = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < (1 << 20) * UNLABELLED / max(1, docs.count()))
     wanted = _telling_features(positive, other, toxic)
     both = [_read(x, wanted) for x in (positive, other)]
