@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tidemill.llm import language, lattice_lm, quality, toxicity
-from tidemill.llm.text import tokenizer_file
+from tidemill.llm.text import WordTable, tokenizer_file
 
 
 def _prose(rng, syllables, n):
@@ -57,6 +57,26 @@ def test_character_models_tell_languages_apart(corpus, odd_rows):
     model = fitted.models["aa"]
     following = [model.log2_probabilities(language._codes("bab" + c))[0] for c in "abdikmou "]
     assert 0.9 < np.exp2(following).sum() <= 1.0 + 1e-9  # the rest is left for characters never seen
+    words = [b"bado", "schü".encode(), b"x", b"12"]
+    rows = fitted.word_rows(words)
+    for k, lang in enumerate(fitted.languages):
+        alone = [-fitted.models[lang].log2_probabilities(language._codes("  " + language._letters(w))).sum() if w != b"12" else 0 for w in words]
+        assert rows[:, k] == pytest.approx(alone)
+    assert rows[:, -1].tolist() == [5, 5, 2, 0]
+
+
+def test_word_tables_keep_what_they_have_when_full():
+    asked = []
+
+    def sizes(words):
+        asked.append(sorted(words))
+        return np.array([[len(w), 1] for w in words])
+
+    table = WordTable(2, sizes, limit=3)
+    assert table.sums([[b"a", b"bb"], []]).tolist() == [[3, 2], [0, 0]]
+    assert table.sums([[b"ccc", b"dddd", b"a", b"a"]]).tolist() == [[9, 4]]
+    assert table.sums([[b"a", b"bb", b"ccc", b"dddd"]]).tolist() == [[10, 4]]
+    assert len(table.place) == 3 and b"a" not in sum(asked[1:], [])
 
 
 def test_quality_scores_find_shouting(spark, corpus, odd_rows):

@@ -104,28 +104,65 @@ def _get(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -> n
 
 
 class Identifier:
+    """The models of all languages, also joined in one table an order, so that one look-up serves them all."""
+
     def __init__(self, models: dict[str, CharacterModel]):
         self.languages, self.models = sorted(models), models
         self.most_bits = dict.fromkeys(self.languages, np.inf)
+        self.rest = np.array([models[name].rest for name in self.languages])
+        # Per order the shares of its characters (NaN where a language lacks one) and the weights of the shorter ones.
+        orders = zip(*(models[name].orders for name in self.languages), strict=True)
+        self.orders = [(*_joined([o[:2] for o in own], np.nan), *_joined([o[2:] for o in own], 1.0)) for own in orders]
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"models": {}}  # tasks need the joined tables only
+
+    def _bits(self, codes: np.ndarray) -> np.ndarray:
+        """Of every character after the first ``ORDER - 1``, under each language."""
+        p = np.tile(self.rest, (len(codes) - ORDER + 1, 1))
+        for n, (gram, share, context, back) in enumerate(self.orders, 1):
+            own = _grams(codes[ORDER - n :], n)
+            before = _grams(codes[ORDER - n :], n - 1)[: len(own)] if n > 1 else np.full(len(own), _EMPTY)
+            p *= back[_rows(context, before)]
+            known = share[_rows(gram, own)]
+            np.copyto(p, known, where=known == known)
+        return -np.log2(p)
 
     def word_rows(self, words: list[bytes]) -> np.ndarray:
         """Per word its bits under each language, then its letters and word ends."""
+        step = 1 + 100_000 // len(self.languages)
+        return np.concatenate([self._word_rows(words[i : i + step]) for i in range(0, len(words), step)])
+
+    def _word_rows(self, words: list[bytes]) -> np.ndarray:
         texts = ["  " + _letters(w) for w in words]
         size = np.array([len(t) for t in texts])
         codes = _codes("".join(texts))
         # From each word's first letter on; the places before are its own padding.
-        place = np.arange(len(codes)) - np.repeat(np.cumsum(size) - size, size)
-        scored = (place >= ORDER - 1)[ORDER - 1 :]
         first = np.cumsum(size) - size
-        out = np.zeros((len(words), len(self.languages) + 1))
-        for k, name in enumerate(self.languages):
-            bits = np.r_[np.zeros(ORDER - 1), np.where(scored, -self.models[name].log2_probabilities(codes), 0)]
-            out[:, k] = np.add.reduceat(bits, first)
-        out[:, -1] = np.where(size > 4, size - ORDER + 1, 0)
+        scored = np.arange(len(codes)) - np.repeat(first, size) >= ORDER - 1
+        bits = np.zeros((len(codes), len(self.languages)))
+        bits[ORDER - 1 :] = self._bits(codes)
+        bits[~scored] = 0
+        out = np.c_[np.add.reduceat(bits, first), size - ORDER + 1]
         out[size <= 4] = 0  # without a letter
         return out
 
 
+def _joined(tables: list[tuple[np.ndarray, np.ndarray]], default: float) -> tuple[np.ndarray, np.ndarray]:
+    """All keys in order, and for each of them and for any other key a row with the values of all tables."""
+    keys = np.unique(np.concatenate([own for own, _ in tables]))
+    values = np.full((len(keys) + 1, len(tables)), default)
+    for k, (own, value) in enumerate(tables):
+        values[np.searchsorted(keys, own), k] = value
+    return keys, values
+
+
+def _rows(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is; past the end if it isn't there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, len(keys))
+
+
 def fitted_identifier(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> Identifier:
     """A model of each value of ``lang``, from about ``per_language`` of its whole texts at most, chosen by a hash.
 
@@ -175,7 +212,7 @@ def identified_languages(docs: DataFrame, identifier: Identifier) -> DataFrame:
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        table = WordTable(len(own.languages) + 1, own.word_rows)
+        table = WordTable(len(own.languages) + 1, own.word_rows if own.languages else lambda words: np.zeros((len(words), 1)))
         for batch in (b.slice(i, 250) for b in batches for i in range(0, b.num_rows, 250)):
             sums = table.sums([text.split() for text in blobs(batch["text"])])
             found = (sums[:, -1] > 0) & bool(own.languages)

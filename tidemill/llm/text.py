@@ -73,10 +73,19 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to be none of the table's columns."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``document_key`` is in ``keys`` (one column, ``doc``)."""
-    gone = computed(keys.distinct().withColumnRenamed("doc", "_doc"))
-    return docs.withColumn("_doc", document_key()).join(gone, "_doc", "left_anti").select(*docs.columns)
+    key = free_name(docs, "doc")
+    gone = computed(keys.distinct().withColumnRenamed("doc", key))
+    return docs.withColumn(key, document_key()).join(gone, key, "left_anti").select(*docs.columns)
 
 
 def fold(parts: int, remainder: int):
@@ -96,7 +105,8 @@ class WordTable:
     """A bounded table with a row of numbers per word, summed over texts.
 
     ``compute`` gets the words that are new, many at once, and returns their
-    rows.  Sums cost an index look-up a word; a full table starts anew.
+    rows.  Sums cost an index look-up a word.  A full table keeps what it has;
+    further words are computed for the texts at hand.
     """
 
     def __init__(self, width: int, compute: Callable[[list[bytes]], np.ndarray], limit: int = 300_000):
@@ -107,13 +117,13 @@ class WordTable:
     def sums(self, texts: list[list[bytes]]) -> np.ndarray:
         """For each text, given as its words, the sum of its words' rows."""
         new = [w for w in {w for words in texts for w in words} if w not in self.place]
-        if len(self.place) + len(new) > self.limit:
-            self.place.clear()
-            new = list({w for words in texts for w in words})
+        first = len(self.place)
         if new:
-            first = len(self.place)
             while len(self.rows) < first + len(new):
                 self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
             self.rows[first : first + len(new)] = self.compute(new)
             self.place.update(zip(new, range(first, first + len(new)), strict=True))
-        return np.array([self.rows[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].sum(axis=0) for words in texts])
+        sums = np.array([self.rows[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].sum(axis=0) for words in texts])
+        for word in new[max(0, self.limit - first) :]:
+            del self.place[word]
+        return sums
