@@ -116,7 +116,7 @@ def search(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
         number = {t: i for i, t in enumerate(p.vocabulary)}
         gap = p.terms.shape[1] + slack
         for batch in batches:
-            for shard in batch.to_pylist():
+            for shard in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):  # one at a time: places are many
                 terms = np.full(len(p.vocabulary) + 1, -1)  # the last one: past the end of a short phrase
                 for i, t in enumerate(shard["terms"]):
                     terms[number.get(t, -2)] = i

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.text import Memo, blobs, ids_and_texts
+from tidemill.llm.text import Memo, blobs, free_name, ids_and_texts
 
 #: Pieces packed together.  A group leaves about one sequence underfull, one in 2,000.
 GROUP_PIECES = 4096
@@ -73,13 +73,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                rows = []
-                for doc_id, text in zip(part["doc_id"].to_pylist(), blobs(part["text"]), strict=True):
-                    ids = encoder.encode(text) + end
-                    rows += [(doc_id, k, k * capacity, len(x) // 4, x) for k, x in enumerate(ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))]
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), PIECES, strict=True)], schema=PIECES)
+        for part in (batch.slice(i, 1000) for batch in batches for i in range(0, batch.num_rows, 1000)):
+            rows = []
+            for doc_id, text in zip(part["doc_id"].to_pylist(), blobs(part["text"]), strict=True):
+                ids = encoder.encode(text) + end
+                rows += [(doc_id, k, k * capacity, len(x) // 4, x) for k, x in enumerate(ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))]
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), PIECES, strict=True)], schema=PIECES)
+        encoder.words.clear()  # the process stays for other work
 
     return ids_and_texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
@@ -157,7 +157,8 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = 2048) -> DataFrame
     """
     groups = max(1, round(n_documents / GROUP_PIECES))
     payload = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    dealt = pieces.select(*payload, (F.monotonically_increasing_id() % groups).alias("_group"))
+    group = free_name(pieces, "group")
+    dealt = pieces.select(*payload, (F.monotonically_increasing_id() % groups).alias(group))
     schema = dealt.select(*payload).schema.add("sequence_id", "long").add("offset", "long")
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
@@ -166,12 +167,12 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = 2048) -> DataFrame
         order = np.argsort(bins, kind="stable")
         before = np.cumsum(lengths[order]) - lengths[order]
         first = np.r_[True, np.diff(bins[order]) != 0]
-        out = rows.iloc[order].drop(columns="_group")
-        out["sequence_id"] = (int(rows["_group"].iloc[0]) << 32) + bins[order]
+        out = rows.iloc[order].drop(columns=group)
+        out["sequence_id"] = (int(rows[group].iloc[0]) << 32) + bins[order]
         out["offset"] = before - before[first][np.cumsum(first) - 1]
         return out
 
-    return dealt.groupBy("_group").applyInPandas(place, schema)
+    return dealt.groupBy(group).applyInPandas(place, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
