@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidemill.llm import contamination, line_dedup, shingle_join, vector_dedup
+from tidemill.llm import contamination, line_dedup, packing, shingle_join, vector_dedup
 from tidemill.llm.components import components
 
 
@@ -39,7 +40,8 @@ def test_near_duplicates_equal_brute_force(corpus, odd_rows):
     rng = random.Random(4)
     texts = [t for k in (3, 6, 7, 9, 14, 60, 300) for t in _variants(rng, 12, k, 2 + k // 12)]
     rows = [(100 + i, t) for i, t in enumerate(texts)] + [(900, texts[0].upper()), (901, "one"), (902, "ONE")]
-    sets = {i: set(shingle_join.shingles(t.encode()).tolist()) for i, t in rows}
+    words = {i: t.lower().split() for i, t in rows}
+    sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for i, w in words.items()}
     want = _groups(list(sets), lambda i, j: 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(corpus(*rows)).collect()}
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
@@ -56,7 +58,7 @@ def test_small_sets_meet_though_their_only_equal_segment_is_empty():
     differing = np.array([np.flatnonzero(segment == k)[0] for k in range(11)])
     common = np.setdiff1d(np.flatnonzero(segment < 11), differing)[:44]
     small, large = np.sort(some[common]), np.sort(some[np.r_[common, differing]])
-    assert np.intersect1d(shingle_join.keys(small), shingle_join.keys(large)).size
+    assert np.intersect1d(shingle_join.keys(small) >> np.uint64(1), shingle_join.keys(large) >> np.uint64(1)).size
 
 
 def test_repeated_lines_go_but_for_the_first(corpus, odd_rows):
@@ -132,6 +134,19 @@ def test_vectors_that_are_all_near_copies_of_one_are_linked(spark):
     assert {(r.n_links, r.component_id) for r in got} == {(29, 0)}
 
 
+def test_columns_named_like_helpers_come_back_unchanged(spark):
+    names = ["_doc", "doc", "DOC_", "removed", "marks", "group", "_removed", "_marks", "_group", "length_", "document", "n_gone", "gone_at"]
+    text = "a made up line that two of these documents have in common"
+    docs = spark.createDataFrame([(i, f"{text}\n{own}", *(f"{n}{i}" for n in names)) for i, own in enumerate(["", "words of its own " * 5, ""])], f"doc_id long, text string, {' string, '.join(names)} string")
+    for left in (shingle_join.representatives(docs), line_dedup.without_repeated_lines(docs, count_as=None)):
+        assert left.columns == docs.columns and left.count() >= 2
+        assert all([r[n] for n in names] == [f"{n}{r.doc_id}" for n in names] for r in left.collect())
+    pieces = docs.withColumn("length", F.col("doc_id") + 1)
+    packed = packing.pack(pieces, 3, 3)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(r.group for r in packed.collect()) == ["group0", "group1", "group2"]
+
+
 def test_each_stage_keeps_the_columns(spark, corpus, odd_rows, tmp_path):
     rows = [*odd_rows, *((100 + i, f"plain text number {i} of the made up corpus for this test") for i in range(20))]
     corpus(*rows).write.parquet(f"{tmp_path}/documents.parquet")

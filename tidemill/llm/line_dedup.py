@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.text import ASCII_SPACE, BROADCAST_BYTES, document_key
+from tidemill.llm.text import ASCII_SPACE, BROADCAST_BYTES, document_key, free_name
 from tidemill.session import materialize
 
 #: Most edits between two lines that count as one, and fewest characters of lines that may differ at all.
@@ -106,12 +106,13 @@ def without_repeated_lines(docs: DataFrame, count_as: str | None = "n_removed",
     the number of lines removed, which replaces any of that name.  Without
     ``keep_emptied``, documents that lose all their text are left out.
     """
-    removed = materialize(repeated_lines(docs)).select(F.col("doc").alias("_doc"), F.size("removed").alias("_removed"), _marks("removed").alias("_marks"))
-    size = removed.agg(F.sum(F.size("_marks") + 48)).first()[0] or 0
-    joined = docs.withColumn("_doc", document_key()).join(F.broadcast(removed) if size <= BROADCAST_BYTES else removed, "_doc", "left")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, at: ~F.coalesce(F.get("_marks", at), F.lit(False))), "\n")
-    changed = joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept))
+    key, number, marks = (free_name(docs, n) for n in ("document", "n_gone", "gone_at"))
+    removed = materialize(repeated_lines(docs)).select(F.col("doc").alias(key), F.size("removed").alias(number), _marks("removed").alias(marks))
+    size = removed.agg(F.sum(F.size(marks) + 48)).first()[0] or 0
+    joined = docs.withColumn(key, document_key()).join(F.broadcast(removed) if size <= BROADCAST_BYTES else removed, key, "left")
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, at: ~F.coalesce(F.get(marks, at), F.lit(False))), "\n")
+    changed = joined.withColumn("text", F.when(F.col(number).isNull(), F.col("text")).otherwise(kept))
     if not keep_emptied:
-        changed = changed.where(F.col("_removed").isNull() | (F.trim("text", F.lit(" \t\r\n")) != ""))
-    counted = {} if count_as is None else {count_as: F.coalesce("_removed", F.lit(0))}
+        changed = changed.where(F.col(number).isNull() | (F.trim("text", F.lit(" \t\r\n")) != ""))
+    counted = {} if count_as is None else {count_as: F.coalesce(number, F.lit(0))}
     return changed.withColumns(counted).select(*(c for c in docs.columns if c not in counted), *counted)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.components import components
-from tidemill.llm.text import blobs, computed, document_key, gathered, without
+from tidemill.llm.text import blobs, computed, document_key, free_name, gathered, without
 from tidemill.session import materialize
 
 WORDS = 5
@@ -39,8 +39,10 @@ SEGMENTS = 32
 SMALL = 70
 #: Longs of the parity sketch; bits of the filter that picks the sets to verify.
 SKETCH, FILTER_BITS = 8, 1 << 26
-#: Rounds of stars before the remaining pairs are compared, and members that each set tries in a round.
-STARS, TRIES = 2, 4
+#: Members that each set tries in a round of stars, and different ones that its group offers in it.
+TRIES, CENTRES = 4, 8
+#: Rounds of stars go on while they link one in so many sets; then the remaining pairs are compared.
+FEW = 1000
 MIX, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -70,7 +72,10 @@ def band(size: int) -> int:
 
 
 def keys(own: np.ndarray) -> np.ndarray:
-    """Where a set of shingles meets the similar ones: in its own band and the one below."""
+    """Where a set of shingles meets the similar ones: in its own band and the one below.
+
+    The lowest bit of a key tells its own band.  Without it the keys of sets that meet are equal.
+    """
     out = []
     for level in (band(len(own)), band(len(own)) - 1):
         top = (100 / PERCENT) ** (level + 1)
@@ -85,7 +90,7 @@ def keys(own: np.ndarray) -> np.ndarray:
             place, value = place[used][order], own[used][order]
             first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]]) if len(place) else []
             values = np.bitwise_xor.reduceat(value, first) + mixed(place[first]) if len(place) else place
-        out.append(mixed(values, 1000 + level))
+        out.append(mixed(values, 1000 + level) & ~np.uint64(1) | np.uint64(level == band(len(own))))
     return np.concatenate(out)
 
 
@@ -169,15 +174,17 @@ def _star_pairs(own: DataFrame, centres: DataFrame, known: DataFrame) -> DataFra
 
 def _remaining_pairs(own: DataFrame, centres: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs that share a key, are in different groups and may be similar enough."""
-    rest = own.join(centres.select("key"), "key", "left_semi").join(known, "node").select("key", F.struct("node", "n", "sketch", "component").alias("a"))
-    met = rest.join(rest.withColumnRenamed("a", "b"), "key").where((F.col("a.component") < F.col("b.component")) & _may_link("a", "b"))
+    rest = own.join(centres.select("key"), "key", "left_semi").join(known, "node").select("key", F.struct("node", "n", "sketch", "component", "in_band").alias("a"))
+    # Sets of one band meet in it; that they meet again below it says nothing new.
+    new = (F.col("a.component") < F.col("b.component")) & (F.col("a.in_band") | F.col("b.in_band"))
+    met = rest.join(rest.withColumnRenamed("a", "b"), "key").where(new & _may_link("a", "b"))
     return met.select(F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct()
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
     """doc, doc_id, node, n and component of every row; node and component are null for texts without words."""
     base = materialize(sketches(docs))
-    entries = base.select("node", F.explode("keys").alias("key"))
+    entries = base.select("node", F.explode("keys").alias("key")).select("node", F.shiftright("key", 1).alias("key"), (F.col("key") % 2 != 0).alias("in_band"))
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     met = materialize(entries.join(computed(shared), "key").distinct())
     met = gathered(met, met.count())
@@ -187,15 +194,20 @@ def _grouped(docs: DataFrame) -> DataFrame:
     sets = materialize(_sets(docs, nodes))
     links = docs.sparkSession.createDataFrame([], "node long, other long")
     groups = links.toDF("node", "component")
-    for stars in range(STARS + 1):
+    stars, least = 0, nodes.count() / FEW
+    while True:
         own = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        centre = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(stars)))
+        centre = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.pmod("key", F.lit(CENTRES)) if stars else F.lit(0), F.lit(stars)))
         centres = computed(own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), centre.alias("centre")).where("low < high").select("key", "centre"), 100)
-        pairs = computed((_star_pairs if stars < STARS else _remaining_pairs)(own, centres, known))
+        pairs = computed((_star_pairs if stars is not None else _remaining_pairs)(own, centres, known))
         found = computed(_verified(sets, pairs))
-        if not found.isEmpty():
+        linked = found.count()
+        if linked:
             links = links.union(found)
             groups = computed(components(links))
+        if stars is None:
+            break
+        stars = stars + 1 if linked > least else None
     return base.select("doc", "doc_id", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
@@ -224,5 +236,6 @@ def representatives(docs: DataFrame) -> DataFrame:
     repeated = materialize(rows.groupBy("doc").count().where("count > 1").select("doc"))
     if repeated.isEmpty():
         return left
-    again = left.withColumn("_doc", document_key()).join(repeated.toDF("_doc"), "_doc", "left_semi").dropDuplicates(["_doc"])
+    key = free_name(docs, "doc")
+    again = left.withColumn(key, document_key()).join(repeated.toDF(key), key, "left_semi").dropDuplicates([key])
     return without(left, repeated).union(again.select(*docs.columns))
