@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.text import blobs, ids_and_texts
+from tidemill.session import materialize
 
 #: Words are runs of digits, letters and non-ASCII characters; A-Z count as a-z.
 SEPARATORS = bytes(b if b >= 128 or chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" else 32 for b in range(256))
 #: Documents per shard, and bytes of test items that are looked up at once.
 SHARD_DOCUMENTS, BLOCK_BYTES = 1000, 16 << 20
-SHARD = "first_row long, doc_ids array<long>, n_words array<long>, terms array<binary>, ends array<long>, places array<long>"
+SHARD = "first_row long, doc_ids array<long>, n_words array<long>, terms array<binary>, ends array<int>, places array<int>"
 MATCH = pa.struct([("item_id", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])
 FOUND = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("matches", pa.list_(MATCH))])
 
@@ -34,7 +35,7 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def _schema(ddl: str) -> pa.Schema:
-    kinds = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary())}
+    kinds = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()), "array<binary>": pa.list_(pa.binary())}
     return pa.schema([(n, kinds[k]) for n, k in (f.split() for f in ddl.split(", "))])
 
 
@@ -61,7 +62,7 @@ def positional_index(docs: DataFrame, terms: Iterable[bytes], gap: int) -> DataF
             term, place = np.concatenate(found), np.concatenate(places)
             order = np.argsort(term, kind="stable")
             present, counts = np.unique(term, return_counts=True)
-            row = (batch["row"][0].as_py(), batch["doc_id"].to_pylist(), sizes, [shared.value[i] for i in present], np.cumsum(counts), place[order])
+            row = (batch["row"][0].as_py(), batch["doc_id"].to_pylist(), sizes, [shared.value[i] for i in present], np.cumsum(counts).astype(np.int32), place[order].astype(np.int32))
             yield pa.record_batch([pa.array([x], f.type) for x, f in zip(row, _schema(SHARD), strict=True)], schema=_schema(SHARD))
 
     return ids_and_texts(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(build, SHARD)
@@ -116,26 +117,26 @@ def search(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
         number = {t: i for i, t in enumerate(p.vocabulary)}
         gap = p.terms.shape[1] + slack
         for batch in batches:
-            for shard in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):  # one at a time: places are many
+            for i in range(batch.num_rows):
+                own_terms = batch["terms"][i].as_py()
                 terms = np.full(len(p.vocabulary) + 1, -1)  # the last one: past the end of a short phrase
-                for i, t in enumerate(shard["terms"]):
-                    terms[number.get(t, -2)] = i
-                terms[-1] = len(shard["terms"])
-                places = np.array(shard["places"], np.int64)
-                ends = np.array([0, *shard["ends"]], np.int64)
-                sizes = np.array(shard["n_words"], np.int64)
+                for k, t in enumerate(own_terms):
+                    terms[number.get(t, -2)] = k
+                terms[-1] = len(own_terms)
+                places, ends, sizes = (batch[c][i].values.to_numpy().astype(np.int64) for c in ("places", "ends", "n_words"))
+                ends = np.r_[0, ends]
                 starts = np.cumsum(sizes + gap) - sizes - gap
                 matches: list[dict[str, list[list[int]]]] = [{} for _ in sizes]
                 local = terms[p.terms]
                 for k in np.flatnonzero((local >= 0).all(axis=1)):
-                    own = [t for t in local[k].tolist() if t < len(shard["terms"])]
+                    own = [t for t in local[k].tolist() if t < len(own_terms)]
                     for at in phrase_starts([places[ends[t] : ends[t + 1]] for t in own], slack).tolist():
                         d = int(np.searchsorted(starts, at, side="right")) - 1
                         spans = matches[d].setdefault(p.item_ids[p.item[k]], [])
                         spans.append([at - int(starts[d]), len(own)])
                 rows = [[{"item_id": i, "first_word": a, "n_words": n} for i, spans in found.items() for a, n in _joined(spans)] for found in matches]
-                first = shard["first_row"]
-                yield pa.record_batch([pa.array(range(first, first + len(rows)), pa.int64()), pa.array(shard["doc_ids"], pa.int64()), pa.array(sizes), pa.array(rows, pa.list_(MATCH))], schema=FOUND)
+                first = batch["first_row"][i].as_py()
+                yield pa.record_batch([pa.array(range(first, first + len(rows)), pa.int64()), batch["doc_ids"][i].values, pa.array(sizes), pa.array(rows, pa.list_(MATCH))], schema=FOUND)
 
     return index.mapInArrow(look_up, "row long, doc_id long, n_words long, matches array<struct<item_id: string, first_word: long, n_words: long>>")
 
@@ -164,7 +165,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, width: int = 10, s
     for b in range(blocks):
         block = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
         phrases = Phrases.windows([(r.item_id, r.text.encode()) for r in block], width)
-        one = search(positional_index(docs, phrases.vocabulary, width + slack), phrases, slack)
+        # Stored first: the look-up then runs in the processes that built the index, not in as many more.
+        one = search(materialize(positional_index(docs, phrases.vocabulary, width + slack)), phrases, slack)
         found = one if found is None else found.union(one)
     if blocks > 1:
         found = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))

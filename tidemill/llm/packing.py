@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.text import Memo, blobs, free_name, ids_and_texts
 
-#: Pieces packed together.  A group leaves about one sequence underfull, one in 2,000.
+#: Pieces packed together, about.  A group leaves about one sequence underfull, one in 2,000.
 GROUP_PIECES = 4096
+#: Bytes of text that give a token, about; it only sets the number of groups.
+TOKEN_BYTES = 4
 #: The search ends after so many bins in a row that it couldn't empty.
 GIVE_UP = 100
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
@@ -148,14 +150,14 @@ def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.nda
     return bins
 
 
-def pack(pieces: DataFrame, n_documents: int, capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, n_pieces: int, capacity: int = 2048) -> DataFrame:
     """``pieces`` (with a length of 1 to ``capacity`` each) with the sequence and offset of each.
 
-    Other columns ride along.  ``n_documents`` sets the number of groups; rows
+    Other columns ride along.  ``n_pieces`` sets the number of groups; rows
     are dealt to groups in turn, so equal ids or texts can't crowd one.  Each
     sequence is filled from offset 0 without gaps.
     """
-    groups = max(1, round(n_documents / GROUP_PIECES))
+    groups = max(1, round(n_pieces / GROUP_PIECES))
     payload = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     group = free_name(pieces, "group")
     dealt = pieces.select(*payload, (F.monotonically_increasing_id() % groups).alias(group))
@@ -175,6 +177,12 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = 2048) -> DataFrame
     return dealt.groupBy(group).applyInPandas(place, schema)
 
 
+def expected_pieces(docs: DataFrame, capacity: int) -> int:
+    """About how many pieces the texts give: one each, and the full ones of long texts."""
+    n, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()
+    return n + size // (TOKEN_BYTES * capacity)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """All documents' tokens packed into sequences: the columns of ``token_pieces``, sequence_id, offset."""
-    return pack(token_pieces(docs, tokenizer, capacity), docs.count(), capacity)
+    return pack(token_pieces(docs, tokenizer, capacity), expected_pieces(docs, capacity), capacity)

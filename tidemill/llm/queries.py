@@ -27,7 +27,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
-    return packing.pack(digests, docs.count())
+    return packing.pack(digests, packing.expected_pieces(docs, 2048))
 
 
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
