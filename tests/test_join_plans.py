@@ -96,3 +96,14 @@ def test_oversized_dimension_falls_back_to_salted_join(spark):
     salted = joins.broadcast_left_join_using(fact, dim, limit_bytes=1)
     assert "__salt" in inspect.plan_text(salted, "simple")
     assert _rows(salted) == plain
+
+
+def test_larger_keys_get_more_salts(spark):
+    from tidemill.operators import joins
+
+    fact = spark.range(10_000).selectExpr("CASE WHEN id < 5000 THEN 1 WHEN id < 5200 THEN 2 WHEN id < 5300 THEN NULL ELSE id END AS k", "id")
+    salts = joins.salts_by_size(fact, "k", partitions=100)
+    assert salts == {1: 3200, 2: 128}
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (6000, "c")], "k bigint, name string")
+    joined = joins.salted_left_join_using(fact, dim, "k", salts).groupBy("name").count().collect()
+    assert {r.name: r["count"] for r in joined} == {"a": 5000, "b": 200, "c": 1, None: 4799}

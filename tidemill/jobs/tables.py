@@ -646,6 +646,28 @@ def _cluster_files(spark: SparkSession) -> int:
     return max(CLUSTER_FILES, spark.sparkContext.defaultParallelism)
 
 
+def clustered_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data files of the clustered sales table after all merges and the upkeep that follows them.
+
+    One row per file, numbered by customer range; ``is_new`` tells what the
+    upkeep wrote.  Versions older than the one before it are expired.
+    """
+    table = stored_sales(spark, data_dir)
+    layout.cluster(table, [KEY], n_files=_cluster_files(spark))
+    apply_batches(table, tables.sales_updates(spark, data_dir))
+    stored = table.files().agg(F.sum("file_size")).first()[0] or 0
+    layout.set_target_file_size(table, max(1, min(layout.DEFAULT_TARGET_FILE_SIZE, stored // CLUSTER_FILES)))
+    before = table.latest_version()
+    rewritten = layout.upkeep(table, KEY)
+    expired = layout.expire_versions(table, before)
+    log.info("clustered_table_upkeep: %d files rewritten, %d deleted", rewritten, expired)
+    earlier = table.files(before).select(FILE_COLUMN, F.lit(False).alias("is_new"))
+    lo, hi = f"min_{KEY}", f"max_{KEY}"
+    number = F.row_number().over(Window.orderBy(F.col(lo).asc_nulls_first(), hi, FILE_COLUMN)).cast("bigint").alias("file_number")
+    files = table.files().join(earlier, FILE_COLUMN, "left")
+    return files.select(number, "n_rows", lo, hi, F.col("file_size").alias("n_bytes"), F.coalesce("is_new", F.lit(True)).alias("is_new"))
+
+
 def rewrite_metrics(spark: SparkSession, data_dir: str, small_files: int = 64) -> DataFrame:
     """What compacting a table of many small files, then clustering it by customer, does to its files."""
     table = new_table(spark, "sales_small_files")

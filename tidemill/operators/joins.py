@@ -7,7 +7,8 @@ skew-split, broadcast, sized shuffle) comes from the session settings of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tidemill.operators.sketches import heavy_hitters
 MIB = 1024 * 1024
 # Largest side this library ever broadcasts on request, whatever the session's threshold.
 BROADCAST_HARD_LIMIT = 1024 * MIB
+# Parts that a partition's worth of a hot key is cut into; many small ones are hashed evenly.
+SALTS_PER_PARTITION = 64
 
 
 def left_join_on(fact: DataFrame, dim: DataFrame, key: str = "customer_id", dim_key: str | None = None) -> DataFrame:
@@ -61,38 +64,35 @@ def fits_broadcast(df: DataFrame, limit_bytes: int) -> bool:
 
 
 def salted_left_join_using(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    hot_keys: Sequence[object],
-    salts: int = 32,
-    attributes: Sequence[str] | None = None,
+    fact: DataFrame, dim: DataFrame, key: str, salts: Mapping[object, int], attributes: Sequence[str] | None = None
 ) -> DataFrame:
-    """``left_join_using`` with each hot key's fact rows spread over ``salts`` shuffle partitions.
+    """``left_join_using`` with the fact rows of each key in ``salts`` spread over that many shuffle keys.
 
-    Fact rows of a hot key get a salt from their position in the scan (stable
-    when a task is retried, and different for exact copies); other rows get
-    salt 0.  The dimension rows of hot keys are replicated once per salt with
-    ``explode(sequence(...))``; the join is on (key, salt).  It needs no
-    adaptive execution, so it also serves streams and very large dimensions.
+    Fact rows get a salt from their position in the scan (stable when a task is
+    retried, and different for exact copies); the dimension row of such a key
+    is repeated once per salt, and the join is on (key, salt).  Other keys have
+    the salt 0 alone.  It needs no adaptive execution, so it also serves
+    streams and very large dimensions.
     """
     attrs = list(attributes) if attributes is not None else [c for c in dim.columns if c != key]
-    hot = list(hot_keys)
     salt = "__salt"
-    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-    fact_salted = fact.withColumn(
-        salt, F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    )
-    right = dim.select(key, *attrs)
-    right_hot = right.where(is_hot).withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    right_cold = right.where(~is_hot).withColumn(salt, F.lit(0))
-    joined = fact_salted.join(right_hot.unionByName(right_cold), [key, salt], "left")
+    many = F.lit(1)
+    if salts:
+        many = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in salts.items() for x in pair]), F.col(key)), many)
+    salted = fact.withColumn(salt, F.pmod(F.monotonically_increasing_id(), many).cast("int"))
+    right = dim.select(key, *attrs, F.explode(F.sequence(F.lit(0), many - 1)).alias(salt))
+    joined = salted.join(right, [key, salt], "left")
     return joined.select(key, *[c for c in fact.columns if c != key], *attrs)
 
 
-def hot_keys_of(fact: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Keys holding at least ``min_share`` of the rows: at most 1 / min_share values, from a sketch."""
-    return [r[key] for r in heavy_hitters(fact, key, min_share).select(key).collect()]
+def salts_by_size(fact: DataFrame, key: str, min_share: float = 0.01, partitions: int | None = None) -> dict[object, int]:
+    """Salts for the keys holding at least ``min_share`` of the rows: so many for each shuffle partition that they fill.
+
+    At most 1 / min_share keys, from a sketch.  ``partitions`` defaults to the session's.
+    """
+    partitions = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = fact.count()
+    return {r[key]: math.ceil(SALTS_PER_PARTITION * partitions * r.est_rows / n) for r in heavy_hitters(fact, key, min_share).collect()}
 
 
 def broadcast_left_join_using(
@@ -101,19 +101,19 @@ def broadcast_left_join_using(
     key: str = "customer_id",
     attributes: Sequence[str] | None = None,
     limit_bytes: int = BROADCAST_HARD_LIMIT,
-    hot_keys: Sequence[object] | None = None,
+    salts: Mapping[object, int] | None = None,
 ) -> DataFrame:
     """``left_join_using`` with the dimension sent whole to every task, whatever the session threshold.
 
     The dimension's size is checked first; above ``limit_bytes`` the join is a
-    shuffled join salted on ``hot_keys`` (found with a sketch for a batch
-    fact, none for a stream unless given) instead of exhausting memory.
+    shuffled join with ``salts`` for hot keys (by their size for a batch fact,
+    none for a stream unless given) instead of exhausting memory.
     """
     attrs = list(attributes) if attributes is not None else [c for c in dim.columns if c != key]
     right = dim.select(key, *attrs)
     if fits_broadcast(right, limit_bytes):
         joined = fact.join(F.broadcast(right), key, "left")
         return joined.select(key, *[c for c in fact.columns if c != key], *attrs)
-    if hot_keys is None:
-        hot_keys = [] if fact.isStreaming else hot_keys_of(fact, key)
-    return salted_left_join_using(fact, dim, key, hot_keys, attributes=attrs)
+    if salts is None:
+        salts = {} if fact.isStreaming else salts_by_size(fact, key)
+    return salted_left_join_using(fact, dim, key, salts, attrs)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +18,7 @@ from tidemill.functions.zorder import interleave_bits
 from tidemill.operators import merge
 from tidemill.operators.keysets import KeySet, key_set
 from tidemill.session import materialize
-from tidemill.sources.versioned import FILE_COLUMN, VersionedTable, file_path
+from tidemill.sources.versioned import FILE_COLUMN, VersionedTable, file_path, file_statistics
 
 MIB = 1024 * 1024
 TARGET_FILE_SIZE_PROPERTY = "targetFileSize"
@@ -72,6 +73,102 @@ def compact(table: VersionedTable, n_files: int | None = None) -> int:
     )
 
 
+def _in_key_order(key: str):
+    return Window.orderBy(F.col(f"min_{key}").asc_nulls_first(), F.col(f"max_{key}"), FILE_COLUMN)
+
+
+def overlapping_files(files: DataFrame, key: str, target: int) -> DataFrame:
+    """Files of a table whose ranges of ``key`` share more than one value: file_path, file_size, part.
+
+    A part holds what is connected by overlaps.  Files of a single value share
+    no more than it with any other; they only count if they are small and have
+    a small neighbour, which they couldn't be joined with where they lie.  One
+    row per file, so the windows over the whole list stay small beside the data.
+    """
+    lo, hi, by_key = F.col(f"min_{key}"), F.col(f"max_{key}"), _in_key_order(key)
+    files = files.withColumn("small", F.col("file_size") < target / 2)
+    alone = ~F.lag("small", 1, False).over(by_key) & ~F.lead("small", 1, False).over(by_key)
+    ranged = files.withColumn("apart", (lo == hi) & (~F.col("small") | alone)).where("NOT apart")
+    ranged = ranged.withColumn("reached", F.max(hi).over(by_key.rowsBetween(Window.unboundedPreceding, -1)))
+    parts = ranged.withColumn("part", F.count_if(F.coalesce(lo >= F.col("reached"), F.lit(True))).over(by_key).cast("int"))
+    return parts.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("part"))).where("n > 1").select(FILE_COLUMN, "file_size", "part")
+
+
+def small_neighbours(files: DataFrame, key: str, target: int) -> DataFrame:
+    """Files to join so that no two neighbours make less than half of ``target``: file_path, file_size, part.
+
+    Where two do, the small files in a row are dealt to parts of about the
+    target size, in key order; those that would be alone stay as they are.
+    """
+    by_key, size = _in_key_order(key), F.col("file_size")
+    files = files.withColumn("small", size < target / 2).withColumn("row", F.count_if(~F.col("small")).over(by_key))
+    files = files.withColumn("crumbs", F.coalesce(size + F.lag("file_size").over(by_key) < target / 2, F.lit(False))).where("small")
+    in_row = Window.partitionBy("row").orderBy(*[F.col(f"min_{key}").asc_nulls_first(), f"max_{key}", FILE_COLUMN])
+    files = files.withColumn("needed", F.max("crumbs").over(Window.partitionBy("row"))).where("needed")
+    files = files.withColumn("nth", F.floor((F.sum("file_size").over(in_row) - size) / target))
+    files = files.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("row", "nth"))).where("n > 1")
+    return files.select(FILE_COLUMN, "file_size", F.dense_rank().over(Window.orderBy("row", "nth")).alias("part"))
+
+
+def _joined_files(table: VersionedTable, plan: Sequence[Row], target: int, order: Sequence[F.Column]) -> DataFrame:
+    """The rows of the planned files, with each part in partitions of its own, about one per target file."""
+    parts = defaultdict(list)
+    for r in plan:
+        parts[r.part].append(r)
+    counts = {part: max(1, round(sum(r.file_size for r in files) / target)) for part, files in parts.items()}
+    # Larger parts are cut into ranges of their own; all that make a single file share a shuffle.
+    data = [table.read_files([r[FILE_COLUMN] for r in parts[part]]).repartitionByRange(n, *order) for part, n in counts.items() if n > 1]
+    single = {part: i for i, part in enumerate(part for part, n in counts.items() if n == 1)}
+    if single:
+        to = table.spark.createDataFrame([(r[FILE_COLUMN], single[r.part]) for r in plan if r.part in single], f"{FILE_COLUMN} string, __to int")
+        rows = table.read_files([r[FILE_COLUMN] for r in plan if r.part in single]).withColumn(FILE_COLUMN, file_path())
+        data.append(rows.join(F.broadcast(to), FILE_COLUMN).repartitionById(len(single), F.col("__to")).select(*table.schema().names))
+    return reduce(DataFrame.unionByName, data).sortWithinPartitions(*order)
+
+
+def upkeep(table: VersionedTable, key: str, tiebreak: str = "transaction_id") -> int:
+    """Bring a table clustered on ``key`` back into shape after merges; returns the number of files replaced.
+
+    Afterwards the key ranges of any two files share one value at most, and
+    two neighbours together hold at least half the target file size.  Files
+    that overlap are cut anew; then small neighbours are joined, also those
+    that come from a cut, since equal numbers of rows can differ in size.  All
+    others stay, and a table in shape gets no new version.
+    """
+    target, previous = target_file_size(table), table.latest_entry()
+    order = [F.col(key).asc_nulls_first(), F.col(tiebreak)]
+    before = files = table.files()
+    plan, gone = overlapping_files(files, key, target).collect(), []
+    while plan := plan or small_neighbours(files, key, target).collect():
+        gone += [r[FILE_COLUMN] for r in plan]
+        new = table.write_files(_joined_files(table, plan, target, order))
+        left = files.join(F.broadcast(table.spark.createDataFrame([(p,) for p in gone], f"{FILE_COLUMN} string")), FILE_COLUMN, "left_anti")
+        files, plan = materialize(left.unionByName(file_statistics(new, previous.stats_columns))), None
+    if not gone:
+        return 0
+    added = [r[FILE_COLUMN] for r in files.join(before, FILE_COLUMN, "left_anti").select(FILE_COLUMN).collect()]
+    removed = [r[FILE_COLUMN] for r in before.join(files, FILE_COLUMN, "left_anti").select(FILE_COLUMN).collect()]
+    table.commit(
+        "OPTIMIZE", table.read_files(added), table.schema(), list(previous.stats_columns or []), kept_files=_files_besides(table, removed),
+        files_removed=removed, properties=table.properties(), parameters={"upkeep": key}, whole_folder=False,
+    )
+    table.delete_files(sorted(set(gone) - set(removed)), [])  # cut and joined again, so in no version
+    return len(removed)
+
+
+def expire_versions(table: VersionedTable, keep: int) -> int:
+    """Delete the data files that only versions before ``keep`` use; returns their number.
+
+    Versions that lose files can't be read any more.
+    """
+    listed = table.files_of_versions()
+    kept = listed.where(F.col("version") >= keep).select(FILE_COLUMN)
+    gone = listed.join(kept, FILE_COLUMN, "left_anti").groupBy(FILE_COLUMN).agg(F.collect_set("version").alias("versions")).collect()
+    if gone:
+        table.delete_files([r[FILE_COLUMN] for r in gone], sorted({v for r in gone for v in r.versions}))
+    return len(gone)
+
+
 def _as_number(df: DataFrame, column: str) -> F.Column:
     """A column as a double that orders like the column; times become epoch microseconds."""
     dtype = df.schema[column].dataType

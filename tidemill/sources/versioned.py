@@ -245,10 +245,12 @@ class VersionedTable:
         files_removed: int | Sequence[str] = 0,
         properties: Mapping[str, str] | None = None,
         parameters: Mapping[str, str] | None = None,
+        whole_folder: bool = True,
     ) -> int:
         """Record a new version made of kept files of the previous version and newly written data.
 
-        ``new_data`` is what ``write_files`` returned last.  With ``kept_files``,
+        ``new_data`` is what ``write_files`` returned last, or without
+        ``whole_folder`` a scan of some files that it has written.  With ``kept_files``,
         ``files_removed`` lists the others of the previous version.  File
         statistics are written first, the history row last.
         """
@@ -261,8 +263,9 @@ class VersionedTable:
             before, touched = self._entry(previous), {_folder_name(p) for p in removed}
             whole = [f for f in before.whole_folders or [] if _folder_name(f"{f}/") not in touched]
             loose = before.has_loose_files is not False or len(whole) < len(before.whole_folders)
-        if new_data is not None:
+        if new_data is not None and whole_folder:
             whole.append(self._written[-1])
+        loose = loose or not whole_folder
         parts = []
         if new_data is not None:
             parts.append(file_statistics(new_data, stats_columns).withColumn("is_new", F.lit(True)))
