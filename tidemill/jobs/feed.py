@@ -5,28 +5,38 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemill.jobs.tables import KEY, apply_batches, new_table, stored_sales
-from tidemill.operators import layout
+from tidemill.jobs.tables import KEY, apply_batches, batches_by_key, new_table, stored_sales
+from tidemill.operators import layout, merge
 from tidemill.schemas import SALES_COLUMNS
 from tidemill.session import materialize
 from tidemill.sources import tables
-from tidemill.sources.versioned import FILE_COLUMN, VersionedTable
+from tidemill.sources.versioned import VersionedTable
 
 
-def row_changes(table: VersionedTable, version: int) -> DataFrame:
-    """Distinct rows whose number of copies a version changed, and by how much (``n``, negative if copies went).
+def row_changes(before: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per batch the distinct rows whose number of copies its merge changes, and by how much (``n``, negative if copies go).
 
-    Only files that the version added or dropped are read; rows that were
-    rewritten unchanged cancel out before the shuffle or after it.
+    ``before`` are the rows that the first batch meets; ``batches`` have one row
+    per customer.  Merges keep the number of a customer's rows, so each batch's
+    row stands that many times from its batch to the next that names the
+    customer, and no version in between has to be read.
     """
-    now, before = (table.files(v).select(FILE_COLUMN) for v in (version, version - 1))
-    parts = []
-    for v, files, n in ((version, now.join(before, FILE_COLUMN, "left_anti"), 1), (version - 1, before.join(now, FILE_COLUMN, "left_anti"), -1)):
-        parts.append(table.read_files([r[FILE_COLUMN] for r in files.collect()], v).withColumn("n", F.lit(n)))
-    return parts[0].union(parts[1]).groupBy(*table.schema().names).agg(F.sum("n").alias("n")).where("n != 0")
+    columns = before.columns
+    named = batches.where(F.col(KEY).isNotNull())
+    first = named.groupBy(KEY).agg(F.min("batch_id").alias("batch_id"))
+    first = merge.Broadcast(first, merge.DEFAULT_BROADCAST_LIMIT)(first)
+    replaced = before.join(first, KEY).groupBy("batch_id", *columns).agg((-F.count(F.lit(1))).alias("n"))
+    held = before.join(first, KEY).groupBy(KEY).agg(F.count(F.lit(1)).alias("held"))
+    following = F.lead("batch_id").over(Window.partitionBy(KEY).orderBy("batch_id"))
+    stands = named.withColumn("until", following).join(held, KEY, "left").withColumn("n", F.coalesce("held", F.lit(1).cast("bigint")))
+    put_in = stands.select("batch_id", *columns, "n")
+    taken_out = stands.where("until IS NOT NULL").select(F.col("until").alias("batch_id"), *columns, (-F.col("n")).alias("n"))
+    nameless = batches.where(F.col(KEY).isNull()).select("batch_id", *columns, F.lit(1).cast("bigint").alias("n"))
+    changes = reduce(DataFrame.union, [replaced.select("batch_id", *columns, "n"), put_in, taken_out, nameless])
+    return changes.groupBy("batch_id", *columns).agg(F.sum("n").alias("n")).where("n != 0")
 
 
 def merge_with_feed(table: VersionedTable, updates: DataFrame) -> DataFrame:
@@ -34,12 +44,11 @@ def merge_with_feed(table: VersionedTable, updates: DataFrame) -> DataFrame:
 
     One row per batch and distinct row: ``change`` is 'added' or 'removed', ``n_copies`` by how many.
     """
-    first = table.latest_version() + 1
-    changes = [row_changes(table, v).withColumn("batch_id", F.lit(b).cast("bigint")) for v, b in enumerate(apply_batches(table, updates), first)]
-    if not changes:
-        changes = [table.read().limit(0).withColumns({"n": F.lit(0).cast("bigint"), "batch_id": F.lit(0).cast("bigint")})]
+    before = table.read()
+    applied = apply_batches(table, updates)
+    changes = row_changes(before, batches_by_key(updates.where(F.col("batch_id").isin(applied))))
     change = F.when(F.col("n") > 0, "added").otherwise("removed").alias("change")
-    return reduce(DataFrame.union, changes).select("batch_id", change, F.abs("n").alias("n_copies"), *table.schema().names)
+    return changes.select("batch_id", change, F.abs("n").alias("n_copies"), *table.schema().names)
 
 
 def follow(copy: DataFrame, feed: DataFrame) -> DataFrame:
