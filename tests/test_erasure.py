@@ -86,3 +86,19 @@ def test_rewrite_figures_add_up(spark, sales):
     same = layout.rewrite_figures(sales, before + 1, layout.set_target_file_size(sales, 1000))
     assert same == (1, 0, 0, 0, 0, 62)
     assert sales.files().select(F.sum("n_rows")).first()[0] == 62
+
+
+def test_damaged_versions_are_marked_together(spark):
+    def jobs_to_delete(versions: int) -> int:
+        table = VersionedTable(spark, work_dir(spark, "expiry test"))
+        for i in range(versions + 1):
+            table.write(spark.createDataFrame([(i, i)], SCHEMA))
+        old = [r.file_path for r in table.files_of_versions().where(f"version < {versions}").collect()]
+        spark.sparkContext.setJobGroup(group := f"delete {versions}", group)
+        table.delete_files(old, range(versions))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert table.damaged_versions() == VersionedTable(spark, table.path).damaged_versions() == set(range(versions))
+        assert [r.customer_id for r in table.read().collect()] == [versions]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_to_delete(4) == jobs_to_delete(1)
