@@ -147,6 +147,13 @@ def test_columns_named_like_helpers_come_back_unchanged(spark):
     assert sorted(r.group for r in packed.collect()) == ["group0", "group1", "group2"]
 
 
+def test_packing_keeps_large_ids_beside_a_null_one(spark):
+    ids = [2**53 + 1, None, 2**62 + 1]
+    pieces = spark.createDataFrame([(i, 1, b"made up") for i in ids], "doc_id long, length long, token_ids binary")
+    packed = packing.pack(pieces, 3).collect()
+    assert {r.doc_id for r in packed} == set(ids) and sorted(r.offset for r in packed) == [0, 1, 2]
+
+
 def test_each_stage_keeps_the_columns(spark, corpus, odd_rows, tmp_path):
     rows = [*odd_rows, *((100 + i, f"plain text number {i} of the made up corpus for this test") for i in range(20))]
     corpus(*rows).write.parquet(f"{tmp_path}/documents.parquet")

@@ -15,7 +15,6 @@ from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,8 @@ from tidemill.llm.text import Memo, blobs, free_name, ids_and_texts
 
 #: Pieces packed together, about.  A group leaves about one sequence underfull, one in 2,000.
 GROUP_PIECES = 4096
+#: Pieces that a group hands over at once; token ids stay in Arrow's buffers all the way.
+BATCH_PIECES = 512
 #: Bytes of text that give a token, about; it only sets the number of groups.
 TOKEN_BYTES = 4
 #: The search ends after so many bins in a row that it couldn't empty.
@@ -163,18 +164,22 @@ def pack(pieces: DataFrame, n_pieces: int, capacity: int = 2048) -> DataFrame:
     dealt = pieces.select(*payload, (F.monotonically_increasing_id() % groups).alias(group))
     schema = dealt.select(*payload).schema.add("sequence_id", "long").add("offset", "long")
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        lengths = rows["length"].to_numpy(np.int64)
+    def place(rows: pa.Table) -> pa.Table:
+        lengths, first_id = rows["length"].to_numpy().astype(np.int64), rows[group][0].as_py() << 32
         bins = local_search(lengths, best_fit(lengths, capacity), capacity)
         order = np.argsort(bins, kind="stable")
         before = np.cumsum(lengths[order]) - lengths[order]
         first = np.r_[True, np.diff(bins[order]) != 0]
-        out = rows.iloc[order].drop(columns=group)
-        out["sequence_id"] = (int(rows[group].iloc[0]) << 32) + bins[order]
-        out["offset"] = before - before[first][np.cumsum(first) - 1]
-        return out
+        offsets = before - before[first][np.cumsum(first) - 1]
+        rows = rows.select(payload)
 
-    return dealt.groupBy(group).applyInPandas(place, schema)
+        def part(i: int) -> pa.Table:
+            own = slice(i, i + BATCH_PIECES)
+            return rows.take(order[own]).append_column("sequence_id", pa.array(first_id + bins[order[own]])).append_column("offset", pa.array(offsets[own]))
+
+        return pa.concat_tables(part(i) for i in range(0, len(order), BATCH_PIECES))
+
+    return dealt.groupBy(group).applyInArrow(place, schema)
 
 
 def expected_pieces(docs: DataFrame, capacity: int) -> int:
