@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tidemill.llm import contamination, line_dedup, packing, shingle_join, vector_dedup
 from tidemill.llm.components import components
+from tidemill.plans import inspect
+from tidemill.session import isolated_session
 
 
 def _groups(ids, linked):
@@ -147,6 +149,15 @@ def test_columns_named_like_helpers_come_back_unchanged(spark):
     assert sorted(r.group for r in packed.collect()) == ["group0", "group1", "group2"]
 
 
+def test_only_sets_in_a_pair_are_shuffled(spark):
+    never = dict.fromkeys(["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"], -1)
+    own = isolated_session(spark, never)
+    sets = own.range(2000).select(F.col("id").alias("node"), F.transform(F.sequence(F.lit(1), F.lit(100)), lambda i: F.xxhash64(F.greatest("id", F.lit(1)), i)).alias("shingles"))
+    found = shingle_join._verified(sets, own.createDataFrame([(0, 1), (2, 3)], "node long, other long"))
+    assert [tuple(r) for r in found.collect()] == [(0, 1)]
+    assert inspect.measured_run(found).shuffle_bytes < 100_000  # all sets have 1.6 MB
+
+
 def test_packing_keeps_large_ids_beside_a_null_one(spark):
     ids = [2**53 + 1, None, 2**62 + 1]
     pieces = spark.createDataFrame([(i, 1, b"made up") for i in ids], "doc_id long, length long, token_ids binary")

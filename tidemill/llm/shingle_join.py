@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,17 +124,22 @@ def _node(own: np.ndarray) -> int:
     return int(mixed(np.array([mixed(own, 4).sum(dtype=np.uint64)]), len(own)).view(np.int64)[0])
 
 
-def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """node and shingles of the texts whose sets are among the distinct ``nodes``, one row each.
-
-    A bitmap of fixed size keeps most other sets out of the shuffle.
-    """
-    place = F.pmod(F.col("node"), F.lit(FILTER_BITS)) + 1
+def _filter_of(nodes: DataFrame) -> Broadcast[np.ndarray]:
+    """A bitmap of fixed size that has a bit for each of the ``nodes`` (one column)."""
+    place = F.pmod(F.col(nodes.columns[0]), F.lit(FILTER_BITS)) + 1
     maps = nodes.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit")).collect()
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for part, own in maps:
         bits[(part - 1) * len(own) : part * len(own)] = np.frombuffer(own, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    return nodes.sparkSession.sparkContext.broadcast(bits)
+
+
+def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and shingles of the texts whose sets are among the distinct ``nodes``, one row each.
+
+    A bitmap keeps most other sets out of the shuffle.
+    """
+    shared = _filter_of(nodes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared.value
@@ -149,9 +155,21 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
+def _sets_among(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The sets of the ``nodes``, and a few others that share a bit with one."""
+    shared = _filter_of(nodes)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["node"].to_numpy() % FILTER_BITS
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return sets.mapInArrow(keep, sets.schema)
+
+
 def _verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (node, other) whose sets are similar enough."""
-    both = sets.toDF("other", "others").join(pairs, "other").join(sets, "node")
+    """The pairs (node, other) whose sets are similar enough; only sets that are in a pair are shuffled."""
+    both = _sets_among(sets, pairs.select("other")).toDF("other", "others").join(pairs, "other").join(_sets_among(sets, pairs.select("node")), "node")
     common = F.size(F.array_intersect("shingles", "others"))
     return both.where(100 * common >= PERCENT * (F.size("shingles") + F.size("others") - common)).select("node", "other")
 
