@@ -54,6 +54,19 @@ def test_near_duplicates_equal_brute_force(corpus, odd_rows):
     assert shingle_join.near_duplicates(corpus()).count() == 0
 
 
+def test_no_pair_of_sets_is_verified_twice(corpus, monkeypatch):
+    verified, verify = [], shingle_join._verified
+
+    def noted(sets, pairs):
+        verified.extend(tuple(sorted(p)) for p in pairs.select("node", "other").collect())
+        return verify(sets, pairs)
+
+    monkeypatch.setattr(shingle_join, "_verified", noted)
+    texts = _variants(random.Random(8), 25, 300, 9)
+    shingle_join.near_duplicates(corpus(*enumerate(texts))).count()
+    assert verified and len(verified) == len(set(verified))
+
+
 def test_small_sets_meet_though_their_only_equal_segment_is_empty():
     some = np.random.default_rng(3).integers(0, 1 << 63, 2000).astype(np.uint64)
     segment = (shingle_join.mixed(some, 2) >> np.uint64(33)) % np.uint64(12)

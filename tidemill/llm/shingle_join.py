@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.components import components
-from tidemill.llm.text import blobs, computed, document_key, free_name, gathered, without
+from tidemill.llm.text import BROADCAST_BYTES, blobs, computed, document_key, free_name, gathered, without
 from tidemill.session import materialize
 
 WORDS = 5
@@ -42,8 +42,12 @@ SMALL = 70
 SKETCH, FILTER_BITS = 8, 1 << 26
 #: Members that each set tries in a round of stars, and different ones that its group offers in it.
 TRIES, CENTRES = 4, 8
+#: Keys that a set looks for them with in the first round, in which whole groups are still unlinked.
+FIRST_KEYS = 8
+#: Links that a group's name spreads over between rounds; groups are whole before the remaining pairs are compared.
+STEPS = 3
 #: Rounds of stars go on while they link one in so many sets; then the remaining pairs are compared.
-FEW = 1000
+FEW = 100
 MIX, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -76,8 +80,9 @@ def keys(own: np.ndarray) -> np.ndarray:
     """Where a set of shingles meets the similar ones: in its own band and the one below.
 
     The lowest bit of a key tells its own band.  Without it the keys of sets that meet are equal.
+    Similar sets have most of their keys in the same order; those of both bands alternate.
     """
-    out = []
+    out, places = [], []
     for level in (band(len(own)), band(len(own)) - 1):
         top = (100 / PERCENT) ** (level + 1)
         if top <= SMALL:
@@ -92,7 +97,8 @@ def keys(own: np.ndarray) -> np.ndarray:
             first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]]) if len(place) else []
             values = np.bitwise_xor.reduceat(value, first) + mixed(place[first]) if len(place) else place
         out.append(mixed(values, 1000 + level) & ~np.uint64(1) | np.uint64(level == band(len(own))))
-    return np.concatenate(out)
+        places.append(np.arange(len(values)))
+    return np.concatenate(out)[np.argsort(np.concatenate(places), kind="stable")]
 
 
 def parity(own: np.ndarray) -> np.ndarray:
@@ -155,8 +161,10 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def _sets_among(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The sets of the ``nodes``, and a few others that share a bit with one."""
+def _sets_among(sets: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+    """The sets of the ``nodes`` (one column, ``count`` rows); if they are many, also a few others that share a bit with one."""
+    if count * 64 <= BROADCAST_BYTES:
+        return sets.join(F.broadcast(nodes.toDF("node")), "node", "left_semi")
     shared = _filter_of(nodes)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +177,9 @@ def _sets_among(sets: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (node, other) whose sets are similar enough; only sets that are in a pair are shuffled."""
-    both = _sets_among(sets, pairs.select("other")).toDF("other", "others").join(pairs, "other").join(_sets_among(sets, pairs.select("node")), "node")
+    count = pairs.count()
+    others = _sets_among(sets, pairs.select("other"), count).toDF("other", "others")
+    both = others.join(pairs, "other").join(_sets_among(sets, pairs.select("node"), count), "node")
     common = F.size(F.array_intersect("shingles", "others"))
     return both.where(100 * common >= PERCENT * (F.size("shingles") + F.size("others") - common)).select("node", "other")
 
@@ -183,8 +193,8 @@ def _may_link(a: str, b: str):
 
 def _star_pairs(own: DataFrame, centres: DataFrame, known: DataFrame) -> DataFrame:
     """Each set with those of its keys' centres that it shares most keys with."""
-    tried = own.join(centres, "key").where(F.col("component") != F.col("centre.component"))
-    counted = tried.groupBy("node", F.col("centre.node").alias("other")).count()
+    met = own.join(centres, "key").where(F.col("component") != F.col("centre.component"))
+    counted = met.groupBy("node", F.col("centre.node").alias("other")).count()
     a, b = known.select("node", F.struct("n", "sketch").alias("a")), known.select(F.col("node").alias("other"), F.struct("n", "sketch").alias("b"))
     best = counted.join(a, "node").join(b, "other").where(_may_link("a", "b")).groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "other")), asc=False), 1, TRIES).alias("best"))
     return best.select("node", F.explode("best.other").alias("other"))
@@ -199,10 +209,24 @@ def _remaining_pairs(own: DataFrame, centres: DataFrame, known: DataFrame) -> Da
     return met.select(F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct()
 
 
+def _named(links: DataFrame) -> DataFrame:
+    """node, component: each linked set with the smallest one that a few links reach.
+
+    Sets of one name are in one group, but a group can still have several names.
+    """
+    ends = links.union(links.select("other", "node"))
+    ends = computed(ends.union(ends.select("node", "node")).distinct())
+    names = ends.toDF("node", "component")
+    for step in range(STEPS):
+        names = (names if step == 0 else ends.join(names.withColumnRenamed("node", "other"), "other")).groupBy("node").agg(F.min("component").alias("component"))
+    return computed(names)
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """doc, doc_id, node, n and component of every row; node and component are null for texts without words."""
     base = materialize(sketches(docs))
-    entries = base.select("node", F.explode("keys").alias("key")).select("node", F.shiftright("key", 1).alias("key"), (F.col("key") % 2 != 0).alias("in_band"))
+    entries = base.select("node", F.posexplode("keys").alias("place", "key"))
+    entries = entries.select("node", F.shiftright("key", 1).alias("key"), (F.col("key") % 2 != 0).alias("in_band"), (F.col("place") < FIRST_KEYS).alias("first"))
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     met = materialize(entries.join(computed(shared), "key").distinct())
     met = gathered(met, met.count())
@@ -211,21 +235,25 @@ def _grouped(docs: DataFrame) -> DataFrame:
     known = computed(base.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), 200)
     sets = materialize(_sets(docs, nodes))
     links = docs.sparkSession.createDataFrame([], "node long, other long")
-    groups = links.toDF("node", "component")
+    tried, groups = links, links.toDF("node", "component")
     stars, least = 0, nodes.count() / FEW
     while True:
         own = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         centre = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.pmod("key", F.lit(CENTRES)) if stars else F.lit(0), F.lit(stars)))
         centres = computed(own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), centre.alias("centre")).where("low < high").select("key", "centre"), 100)
-        pairs = computed((_star_pairs if stars is not None else _remaining_pairs)(own, centres, known))
+        pairs = _remaining_pairs(own, centres, known) if stars is None else _star_pairs(own if stars else own.where("first"), centres, known)
+        # What was verified once, whichever way round, is not verified again.
+        pairs = computed(pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct().join(tried, ["node", "other"], "left_anti"))
         found = computed(_verified(sets, pairs))
         linked = found.count()
-        if linked:
-            links = links.union(found)
-            groups = computed(components(links))
+        links = links.union(found)
         if stars is None:
             break
+        tried = computed(tried.union(pairs))
         stars = stars + 1 if linked > least else None
+        groups = computed(components(links)) if stars is None else _named(links)
+    if linked:
+        groups = computed(components(links))
     return base.select("doc", "doc_id", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
