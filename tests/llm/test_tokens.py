@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,6 +28,24 @@ def test_counts_and_ids_equal_the_library():
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == by_words.encode(text, add_special_tokens=False).ids, text
 
 
+def test_texts_encoded_together_equal_the_library():
+    encoder, library = packing.WordEncoder(tokenizer_file("word_bpe_49k.json")), Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    latin = [chr(c) for c in range(0x21, 0x100)]
+    rng = random.Random(8)
+    texts = [None, "", " ", *latin, *_texts(500), *("".join(rng.choices([*latin, " ", "'ll", "É", "ß"], k=40)) for _ in range(500))]
+    for text, ids in zip(texts, encoder.encode_all(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+    assert encoder.encode_all(pa.array(["", "x", "y"])[1:]) == [encoder.encode(b"x"), encoder.encode(b"y")]
+
+
+def test_a_run_of_letters_is_encoded_once(monkeypatch):
+    encoded = []
+    whole = packing.WordEncoder._run_ids
+    monkeypatch.setattr(packing.WordEncoder, "_run_ids", lambda self, run: encoded.append(run) or whole(self, run))
+    packing.WordEncoder(tokenizer_file("word_bpe_49k.json")).encode_all(pa.array(["Été, été. (ÉTÉ)", "été! Word word, word"]))
+    assert encoded.count("été") == encoded.count("word") == 1
+
+
 def test_token_counts_of_odd_rows(corpus, odd_rows):
     rows = token_counts.token_counts(corpus(*odd_rows), tokenizer_file("byte_bpe_50k.json")).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))

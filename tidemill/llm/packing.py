@@ -13,23 +13,31 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.text import Memo, blobs, free_name, ids_and_texts
+from tidemill.llm.text import Memo, free_name, ids_and_texts
 
 #: Pieces packed together, about.  A group leaves about one sequence underfull, one in 2,000.
 GROUP_PIECES = 4096
 #: Pieces that a group hands over at once; token ids stay in Arrow's buffers all the way.
 BATCH_PIECES = 512
+#: Texts encoded at once: the more, the fewer words are looked up again, and the more memory it takes.
+ENCODED_ROWS = 2000
 #: Bytes of text that give a token, about; it only sets the number of groups.
 TOKEN_BYTES = 4
 #: The search ends after so many bins in a row that it couldn't empty.
 GIVE_UP = 100
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Words of these characters break up here as they do in the tokenizer, which takes all others.
+LATIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]*")
+LATIN_RUNS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: Byte-level vocabularies write the bytes that are no visible Latin-1 character as these.
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary())])
 
 
@@ -37,7 +45,8 @@ class WordEncoder:
     """Token ids of lower-casing BPE with word ends, as little-endian unsigned 32-bit integers.
 
     White space separates words and yields no token, so a text's ids are those
-    of its words in a row; each new word is encoded once.
+    of its words in a row.  Words break up further, into runs of letters, digits
+    and signs; each new run is encoded once.
     """
 
     def __init__(self, path: str):
@@ -45,18 +54,28 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.words = Memo(self._ids)
+        self.runs = Memo(self._run_ids)
 
-    def _ids(self, word: bytes) -> bytes:
+    def _run_ids(self, run: str) -> bytes:
+        signs = run if run.isascii() else run.encode().decode("latin-1").translate(BYTE_SIGNS)
+        ids = [t.id for t in self.model.tokenize(signs)]
+        return pack_ids(f"<{len(ids)}I", *ids)
+
+    def _word_ids(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if text.isascii() and text.isprintable() and "<|" not in text:
-            ids = [t.id for w in ASCII_WORDS.findall(text.lower()) for t in self.model.tokenize(w)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if (text.isascii() and text.isprintable() or LATIN_WORD.fullmatch(text)) and "<|" not in text:
+            return b"".join(map(self.runs.__getitem__, LATIN_RUNS.findall(text.lower())))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.split()))
+        return b"".join(map(self._word_ids, text.split()))
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text, a null one counting as empty; a word that several hold is looked up once."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        found = words.flatten().dictionary_encode()
+        ids = pa.array(map(self._word_ids, found.dictionary.cast(pa.binary()).to_pylist()), pa.large_binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(found.indices)), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 @lru_cache(maxsize=2)
@@ -76,13 +95,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        for part in (batch.slice(i, 1000) for batch in batches for i in range(0, batch.num_rows, 1000)):
+        for part in (batch.slice(i, ENCODED_ROWS) for batch in batches for i in range(0, batch.num_rows, ENCODED_ROWS)):
             rows = []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), blobs(part["text"]), strict=True):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode_all(part["text"]), strict=True):
+                ids += end
                 rows += [(doc_id, k, k * capacity, len(x) // 4, x) for k, x in enumerate(ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))]
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), PIECES, strict=True)], schema=PIECES)
-        encoder.words.clear()  # the process stays for other work
+        encoder.runs.clear()  # the process stays for other work
 
     return ids_and_texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
