@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidemill.llm import packing, token_counts
-from tidemill.llm.text import tokenizer_file
+from tidemill.llm.text import blobs, tokenizer_file
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
 
@@ -46,6 +47,15 @@ def test_a_run_of_letters_is_encoded_once(monkeypatch):
     assert encoded.count("été") == encoded.count("word") == 1
 
 
+def test_texts_leave_arrow_a_few_at_a_time():
+    column = pa.array(["x" * 10_000] * 2000)
+    tracemalloc.start()
+    assert sum(map(len, blobs(column))) == 20_000_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8_000_000
+
+
 def test_token_counts_of_odd_rows(corpus, odd_rows):
     rows = token_counts.token_counts(corpus(*odd_rows), tokenizer_file("byte_bpe_50k.json")).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))

@@ -94,6 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier work in this process left
         encoder = _encoder(tokenizer)
         for part in (batch.slice(i, ENCODED_ROWS) for batch in batches for i in range(0, batch.num_rows, ENCODED_ROWS)):
             rows = []
@@ -102,6 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 rows += [(doc_id, k, k * capacity, len(x) // 4, x) for k, x in enumerate(ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))]
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), PIECES, strict=True)], schema=PIECES)
         encoder.runs.clear()  # the process stays for other work
+        pa.default_memory_pool().release_unused()
 
     return ids_and_texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 

@@ -234,7 +234,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     # Few sets meet another one; their sketches and shingles are gathered once.
     known = computed(base.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), 200)
     sets = materialize(_sets(docs, nodes))
-    links = docs.sparkSession.createDataFrame([], "node long, other long")
+    links = docs.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("other"))
     tried, groups = links, links.toDF("node", "component")
     stars, least = 0, nodes.count() / FEW
     while True:

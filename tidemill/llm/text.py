@@ -36,9 +36,14 @@ class Memo(dict):
         return value
 
 
+#: Texts that are copied out of Arrow's memory at once.
+COPIED_TEXTS = 256
+
+
 def blobs(column: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text; a null text is empty."""
-    return (x or b"" for x in column.cast(pa.binary()).to_pylist())
+    column = column.cast(pa.binary())
+    return (x or b"" for i in range(0, len(column), COPIED_TEXTS) for x in column.slice(i, COPIED_TEXTS).to_pylist())
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
